@@ -184,3 +184,124 @@ def run_account_sketch(spark: SparkSession, source: FolderTopic | KafkaTopic, ou
     cells = spark.read.parquet(f"{output_path}/sketch")
     write_table(estimate(cells, accepted, "account_number", CMS_EPSILON, CMS_DELTA),
                 f"{output_path}/estimates")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over a view ``card_messages``; tests compare them with
+# the Spark queries.
+
+#: Parsed messages (CTE ``parsed``), accepted rows (``accepted``) and one
+#: accepted row per message position (``distinct_accepted``).
+PARSED_CARDS_SQL = r"""
+WITH fields AS (
+  SELECT *, list_transform(string_split(regexp_replace(msg_value, ',+$', ''), ','),
+                           lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+  FROM card_messages),
+parsed AS (
+  SELECT topic, kafka_partition, kafka_offset, msg_key, msg_value,
+         f[1] AS number, f[2] AS card_type,
+         CASE WHEN regexp_full_match(f[3],
+                   '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)')
+              THEN TRY_CAST(f[3] AS DOUBLE) END AS amount,
+         f[4] AS account_number, f[5] AS expiry, f[6] AS transaction_time,
+         CASE WHEN msg_value IS NULL THEN 'null_value'
+              WHEN len(f) <> 6 THEN 'bad_arity'
+              WHEN NOT regexp_full_match(f[3],
+                   '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)')
+              THEN 'bad_amount' END AS reason
+  FROM fields),
+accepted AS (SELECT * FROM parsed WHERE reason IS NULL),
+distinct_accepted AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, kafka_offset) = 1)
+"""
+
+CARD_INGEST_SQL = PARSED_CARDS_SQL + """
+SELECT kafka_partition, kafka_offset, msg_key, number, card_type, amount, account_number,
+       expiry, transaction_time FROM accepted
+"""
+
+CARD_DEAD_LETTERS_SQL = PARSED_CARDS_SQL + """
+SELECT kafka_partition, kafka_offset, msg_key, msg_value, reason FROM parsed WHERE reason IS NOT NULL
+"""
+
+CARD_HIGH_VALUE_SQL = PARSED_CARDS_SQL + """
+SELECT kafka_partition, kafka_offset, number, card_type, amount, account_number, transaction_time
+FROM distinct_accepted WHERE amount > 100 AND NOT isnan(amount)
+"""
+
+CARD_HIGH_VALUE_DELIVERIES_SQL = PARSED_CARDS_SQL + """
+SELECT kafka_partition, kafka_offset, number, card_type, amount, account_number, transaction_time
+FROM accepted WHERE amount > 100 AND NOT isnan(amount)
+"""
+
+CARD_TYPE_COUNTS_SQL = PARSED_CARDS_SQL + """
+SELECT card_type, count(*) AS n_transactions FROM distinct_accepted GROUP BY card_type
+"""
+
+CARD_TYPE_SUMMARY_SQL = PARSED_CARDS_SQL + """,
+marked AS (SELECT *, NOT isnan(amount) AND NOT isinf(amount) AS finite FROM distinct_accepted)
+SELECT card_type, count(*) AS n_transactions,
+       sum(CASE WHEN finite THEN amount END) AS total_amount,
+       avg(CASE WHEN finite THEN amount END) AS avg_amount,
+       median(CASE WHEN finite THEN amount END) AS median_amount
+FROM marked GROUP BY card_type
+"""
+
+CARD_AMOUNT_MEDIAN_SQL = PARSED_CARDS_SQL + """
+SELECT count(*) AS n_values, median(amount) AS median_amount
+FROM distinct_accepted WHERE NOT isnan(amount)
+"""
+
+#: ``Double.toString`` of ``x`` for the plain range [1e-3, 1e7), zero and the
+#: special values (the only ones uplifted card amounts reach).
+_JAVA_DOUBLE_TEXT = """CASE WHEN isnan(x) THEN 'NaN' WHEN x = 'Infinity'::DOUBLE THEN 'Infinity'
+      WHEN x = '-Infinity'::DOUBLE THEN '-Infinity' WHEN x = 0 THEN '0.0'
+      ELSE CAST(x AS VARCHAR) END"""
+
+CARD_UPLIFT_SQL = PARSED_CARDS_SQL + """,
+raised AS (SELECT *, amount * 1.1::DOUBLE AS x FROM accepted)
+SELECT kafka_partition AS source_partition, kafka_offset AS source_offset, msg_key AS out_key,
+       'Transaction(' || concat_ws(',', number, card_type, """ + _JAVA_DOUBLE_TEXT + """,
+       account_number, expiry, transaction_time) || ')' AS out_value
+FROM raised
+"""
+
+CARD_STREAM_METRICS_SQL = PARSED_CARDS_SQL + """
+SELECT count(*) AS rows_in, count(*) FILTER (WHERE reason IS NULL) AS rows_out,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected,
+       coalesce(sum(amount * 1.1::DOUBLE) FILTER (
+           WHERE reason IS NULL AND NOT isnan(amount) AND NOT isinf(amount)), 0.0) AS amount_out
+FROM parsed
+"""
+
+HOURLY_CARD_TOTALS_SQL = PARSED_CARDS_SQL + """,
+timed AS (
+  SELECT *, try_strptime(transaction_time, '%Y-%m-%dT%H:%M:%S') AS ts FROM distinct_accepted
+  WHERE regexp_full_match(transaction_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}'))
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_transactions,
+       coalesce(sum(CASE WHEN NOT isnan(amount) AND NOT isinf(amount) THEN amount END), 0.0)
+         AS total_amount
+FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+#: Exact per-account counts and the Count-Min estimate, rebuilt with md5
+#: buckets (depth 5, width 2719 for epsilon 0.001 and delta 0.01).
+CMS_FREQUENCIES_SQL = PARSED_CARDS_SQL + """,
+keys AS (SELECT account_number FROM distinct_accepted WHERE account_number IS NOT NULL),
+hits AS (
+  SELECT r AS row, CAST(('0x' || substr(md5(CAST(r AS VARCHAR) || ':' || account_number), 1, 8))::UBIGINT
+         % 2719 AS INTEGER) AS bucket
+  FROM keys, range(5) t(r)),
+cells AS (SELECT row, bucket, count(*) AS cnt FROM hits GROUP BY row, bucket),
+accounts AS (SELECT account_number, count(*) AS true_count FROM keys GROUP BY account_number),
+probes AS (
+  SELECT account_number, true_count, r AS row,
+         CAST(('0x' || substr(md5(CAST(r AS VARCHAR) || ':' || account_number), 1, 8))::UBIGINT
+         % 2719 AS INTEGER) AS bucket
+  FROM accounts, range(5) t(r))
+SELECT p.account_number, min(coalesce(c.cnt, 0)) AS est_count, any_value(p.true_count) AS true_count
+FROM probes p LEFT JOIN cells c ON p.row = c.row AND p.bucket = c.bucket
+GROUP BY p.account_number
+"""

@@ -124,3 +124,101 @@ def run_email_quality(spark: SparkSession, folder: str, output_path: str) -> Non
     """Write the score records whose email is not well formed to a data-quality table."""
     flagged = validate_emails(spark, folder)
     write_table(flagged.where(~F.col("email_valid")), output_path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named as the tables; tests compare them with
+# the Spark queries.
+
+GREETINGS_SQL = """
+SELECT student_id, 'Hello, ' || coalesce(name, 'null') || '!' AS greeting FROM roster
+"""
+
+DESCRIPTIONS_SQL = """
+SELECT score_id, 'name: ' || coalesce(name, 'null') || ', email: ' || coalesce(email, 'null')
+       || ', subject: ' || coalesce(subject, 'null') || ', score: '
+       || coalesce(CAST(score AS VARCHAR), 'null') AS description
+FROM student_scores
+"""
+
+EMAIL_FLAGS_SQL = r"""
+SELECT score_id, email,
+       coalesce(regexp_full_match(email, '[^@\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+@[^@\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'), false)
+         AS email_valid
+FROM student_scores
+"""
+
+NAMES_IN_COUNTRY_SQL = """
+SELECT student_id, name FROM roster WHERE country = 'Canada'
+"""
+
+COUNTRY_COUNTS_SQL = """
+SELECT country, count(*) AS n_students FROM roster GROUP BY country
+"""
+
+STEM_SUBJECTS_SQL = """
+SELECT subject FROM subjects WHERE is_stem
+"""
+
+SUBJECT_AVERAGES_SQL = """
+SELECT subject, count(*) AS n_records, count(score) AS n_scored, avg(score) AS avg_score
+FROM student_scores GROUP BY subject
+"""
+
+STUDENT_AVERAGES_SQL = """
+SELECT name, email, count(*) AS n_records, count(score) AS n_scored, avg(score) AS avg_score
+FROM student_scores GROUP BY name, email
+"""
+
+STEM_AVERAGES_SQL = """
+SELECT s.subject, count(*) AS n_records, count(score) AS n_scored, avg(score) AS avg_score
+FROM student_scores s JOIN (SELECT DISTINCT subject FROM subjects WHERE is_stem) t
+  ON s.subject = t.subject
+GROUP BY s.subject
+"""
+
+EMPLOYEE_DEFAULT_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY name NULLS LAST, age NULLS LAST, salary NULLS LAST,
+                          employee_id) AS position, employee_id, name, age, salary
+FROM employees
+"""
+
+EMPLOYEE_SALARY_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY salary DESC NULLS LAST, name NULLS LAST, age NULLS LAST,
+                          employee_id) AS position, employee_id, name, age, salary
+FROM employees
+"""
+
+TYPED_SUMS_SQL = """
+SELECT (SELECT coalesce(sum(age), 0) FROM employees)::BIGINT AS employee_age_sum,
+       (SELECT coalesce(sum(salary), 0) FROM employees)::BIGINT AS employee_salary_sum,
+       (SELECT coalesce(sum(age), 0) FROM dogs)::BIGINT AS dog_age_sum,
+       (SELECT coalesce(bool_or(has_current_shots), false) FROM dogs) AS any_dog_has_shots
+"""
+
+HEALTHY_DOGS_SQL = """
+SELECT seq, name, age FROM dogs WHERE has_current_shots
+"""
+
+HEALTHY_SAMPLE_SQL = """
+SELECT count(*) AS sample_size, avg(age) AS avg_age
+FROM (SELECT * FROM dogs WHERE has_current_shots ORDER BY seq LIMIT 100)
+"""
+
+FIRST_DOGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY seq) AS INTEGER) AS position, seq, name, age,
+       has_current_shots
+FROM dogs ORDER BY seq LIMIT 5
+"""
+
+CREDIT_CHECK_SQL = """
+SELECT a.applicant_id, s.score, coalesce(s.score >= 650, false) AS passed
+FROM (SELECT DISTINCT applicant_id FROM credit_requests WHERE applicant_id IS NOT NULL) a
+LEFT JOIN credit_scores s ON a.applicant_id = s.applicant_id
+"""
+
+BATCH_CREDIT_MEANS_SQL = """
+SELECT r.batch_id, count(*) AS n_requested, count(s.score) AS n_scored, avg(s.score) AS avg_score
+FROM credit_requests r LEFT JOIN credit_scores s ON r.applicant_id = s.applicant_id
+GROUP BY r.batch_id
+"""
