@@ -3,8 +3,11 @@
 Spark's ``to_timestamp`` rejects ``2023-02-30`` and ``24:00:00``. Java's
 default (smart) resolver instead moves a day past the end of the month back
 to the month's last day and reads ``24:00:00`` as midnight of the next day.
-:func:`parse_local_datetime` offers both behaviours from one pattern match,
-built only from built-in functions so it stays inside whole-stage codegen.
+Parsing is split in two steps so that the text is matched once per value:
+:func:`datetime_parts` turns the text into six integers (one pattern match
+and one split), and :func:`resolve_local_datetime` builds the timestamp from
+them with cheap arithmetic. Put the parts in their own column before
+resolving them; :func:`parse_local_datetime` composes both for one-off use.
 """
 
 from __future__ import annotations
@@ -15,35 +18,42 @@ from pyspark.sql import functions as F
 from rillet.functions.fields import _col
 
 
-def parse_local_datetime(c: Column | str, sep: str = " ", smart: bool = True) -> Column:
-    """Parse ``yyyy-MM-dd<sep>HH:mm:ss`` to ``timestamp_ntz``; null on failure.
+def datetime_parts(c: Column | str, sep: str = " ") -> Column:
+    """``[year, month, day, hour, minute, second]`` of ``yyyy-MM-dd<sep>HH:mm:ss``
+    text (exactly that shape, ASCII digits), else null."""
+    text = _col(c)
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + sep + r"[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    splitter = "[-:" + ("T" if sep == "T" else " ") + "]"
+    return F.when(text.rlike(pattern), F.split(text, splitter).cast("array<int>"))
+
+
+def resolve_local_datetime(parts: Column | str, smart: bool = True) -> Column:
+    """``timestamp_ntz`` from :func:`datetime_parts`; null when out of range.
 
     With ``smart`` a day-of-month up to 31 is clamped to the month's last day
     and ``24:00:00`` rolls to the next day; without it both are failures.
-    Anything else off the pattern (other separators, widths, ranges) fails.
     """
-    text = _col(c)
-    pattern = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + sep
-               + r"([0-9]{2}):([0-9]{2}):([0-9]{2})$")
-    parts = [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    matched = text.rlike(pattern)
-    # Clamp every component into range so the constructors below never see an
-    # invalid value, then keep the result only when the text was valid.
+    p = _col(parts)
+    year, month, day, hour, minute, second = (p[i] for i in range(6))
+    # Clamp every component into range so the constructors never see an
+    # invalid value; the result is kept only when the parts were valid.
     safe_year = F.greatest(F.lit(1), F.coalesce(year, F.lit(1)))
     safe_month = F.least(F.greatest(F.coalesce(month, F.lit(1)), F.lit(1)), F.lit(12))
-    month_start = F.make_date(safe_year, safe_month, F.lit(1))
-    month_days = F.dayofmonth(F.last_day(month_start))
+    month_days = F.dayofmonth(F.last_day(F.make_date(safe_year, safe_month, F.lit(1))))
     safe_day = F.least(F.greatest(F.coalesce(day, F.lit(1)), F.lit(1)), month_days)
-    midnight_rollover = (hour == 24) & (minute == 0) & (second == 0)
+    rollover = (hour == 24) & (minute == 0) & (second == 0)
     safe_hour = F.when(hour < 24, hour).otherwise(F.lit(0))
-    safe_minute = F.least(F.coalesce(minute, F.lit(0)), F.lit(59))
-    safe_second = F.least(F.coalesce(second, F.lit(0)), F.lit(59))
     base = F.make_timestamp_ntz(safe_year, safe_month, safe_day, safe_hour,
-                                safe_minute, safe_second)
+                                F.least(F.coalesce(minute, F.lit(0)), F.lit(59)),
+                                F.least(F.coalesce(second, F.lit(0)), F.lit(59)))
     day_ok = (day >= 1) & (day <= (F.lit(31) if smart else month_days))
-    time_ok = (hour <= 23) | (midnight_rollover if smart else F.lit(False))
-    valid = (matched & (year >= 1) & (month >= 1) & (month <= 12) & day_ok
-             & time_ok & (minute <= 59) & (second <= 59))
-    rolled = F.when(midnight_rollover, base + F.expr("INTERVAL 1 DAY")).otherwise(base)
-    return F.when(valid, rolled)
+    time_ok = (hour <= 23) | (rollover if smart else F.lit(False))
+    valid = ((year >= 1) & (month >= 1) & (month <= 12) & day_ok & time_ok
+             & (minute <= 59) & (second <= 59))
+    rolled = F.when(rollover, base + F.expr("INTERVAL 1 DAY")).otherwise(base)
+    return F.when(p.isNotNull() & valid, rolled)
+
+
+def parse_local_datetime(c: Column | str, sep: str = " ", smart: bool = True) -> Column:
+    """Parse ``yyyy-MM-dd<sep>HH:mm:ss`` to ``timestamp_ntz``; null on failure."""
+    return resolve_local_datetime(datetime_parts(c, sep), smart)

@@ -64,28 +64,77 @@ def order_key(value: Column) -> Column:
     return F.when(value < 0, -bits).otherwise(bits)
 
 
+#: Largest bucket finished by one window sort instead of more radix rounds.
+FINISH_ROWS = 1_000_000
+#: Most distinct values per group for which one value-count map per group is
+#: kept (Spark's ``percentile_disc``); beyond it the radix selection runs.
+DISTINCT_BOUND = 500_000
+
+
 def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
                   count_name: str = "n_values", median_name: str = "median",
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                  finish_rows: int = FINISH_ROWS,
+                  distinct_bound: int = DISTINCT_BOUND) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count. Nulls and NaN are left out.
 
     Returns one row per group with at least one value: the group columns,
-    ``count_name`` and ``median_name``. Work per round is a histogram of at
-    most 65,536 digits per group and per wanted rank; the base rows are
-    materialized once and re-read by each round.
+    ``count_name`` and ``median_name``; without groups, always one row (a
+    null median when there is no value). The distinct values per group are
+    estimated first (a HyperLogLog sketch per group). If no group has more
+    than ``distinct_bound`` of them, the two middle values come from
+    ``percentile_disc``, whose state is one count per distinct value and
+    merges partially, so memory is bounded by that check and hot values cost
+    nothing. Otherwise :func:`radix_medians` finds them, with memory bounded
+    whatever the data.
+    """
+    g = list(group_cols)
+    v = F.col(value)
+    kept = df.where(v.isNotNull() & ~F.isnan(v))
+    widest = (kept.groupBy(*g).agg(F.approx_count_distinct(v, 0.02).alias("_d"))
+              .agg(F.max("_d")).first()[0])
+    if widest is not None and widest * 1.1 > distinct_bound:
+        return radix_medians(kept, value, g, count_name, median_name, max_broadcast_rows,
+                             finish_rows)
+    lower = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
+    upper = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}` DESC)")
+    return kept.groupBy(*g).agg(F.count(F.lit(1)).alias(count_name),
+                                ((lower + upper) / 2.0).alias(median_name))
+
+
+def radix_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
+                  count_name: str = "n_values", median_name: str = "median",
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                  finish_rows: int = FINISH_ROWS) -> DataFrame:
+    """Exact medians by radix selection over the order key (see the module
+    docstring), for groups with too many distinct values to count each one.
+
+    Nulls and NaN are left out. Each round counts rows per 16-bit
+    digit of the order key (at most 65,536 counts per group and wanted
+    rank), after a partial aggregation, so hot values cost nothing extra.
+    Once every bucket holding a wanted rank has at most ``finish_rows``
+    rows, those buckets are ranked with a window whose partitions are
+    bounded by that size; otherwise the rounds continue down to the full key.
     """
     g = list(group_cols)
     if not g:
         # A single constant group keeps every join below an equi-join.
-        return exact_medians(df.withColumn("_all", F.lit(0)), value, ["_all"], count_name,
-                             median_name, max_broadcast_rows).drop("_all")
+        return radix_medians(df.withColumn("_all", F.lit(0)), value, ["_all"], count_name,
+                             median_name, max_broadcast_rows, finish_rows).drop("_all")
     v = F.col(value)
-    base = df.where(v.isNotNull() & ~F.isnan(v)).select(
-        *g, v.alias("_v"), order_key(v).bitwiseXOR(F.lit(_SIGN_BIT)).alias("_k"))
-    base = materialize(base)
-    counts = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    counts, n_groups = measured(counts)
+    base = materialize(df.where(v.isNotNull() & ~F.isnan(v)).select(
+        *g, v.alias("_v"), order_key(v).bitwiseXOR(F.lit(_SIGN_BIT)).alias("_k")))
+
+    def digit(r: int) -> Column:
+        return F.shiftrightunsigned("_k", 48 - 16 * r).bitwiseAND(F.lit(0xFFFF)).alias("digit")
+
+    def prefix(r: int) -> Column:
+        # The key's top 16 * r bits (none for r = 0).
+        return (F.shiftrightunsigned("_k", 64 - 16 * r) if r else F.lit(0).cast("long")).alias("prefix")
+
+    hist = materialize(base.groupBy(*g, digit(0)).agg(F.count(F.lit(1)).alias("cnt")))
+    counts, n_groups = measured(hist.groupBy(*g).agg(F.sum("cnt").alias("_n")))
     small = n_groups <= max_broadcast_rows
 
     def bounded(side: DataFrame) -> DataFrame:
@@ -97,29 +146,36 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
         F.struct(F.lit("hi").alias("tag"), (F.col("_n") / 2).cast("long").alias("rank")),
     )).alias("_t"))
     targets = targets.select(*g, "_t.tag", "_t.rank", F.lit(0).cast("long").alias("prefix"))
+    hist = hist.withColumn("prefix", F.lit(0).cast("long"))
 
     for r in range(4):
-        shift = 48 - 16 * r
-        digit = F.shiftrightunsigned("_k", shift).bitwiseAND(F.lit(0xFFFF)).alias("digit")
-        if r == 0:
-            hist = base.groupBy(*g, digit).agg(F.count(F.lit(1)).alias("cnt"))
-            hist = hist.withColumn("prefix", F.lit(0).cast("long"))
-        else:
-            pre = F.shiftrightunsigned("_k", shift + 16).alias("prefix")
+        if r:
             wanted = targets.select(*g, "prefix").distinct()
-            cand = base.select(*g, "_k", pre).join(bounded(wanted), [*g, "prefix"], "left_semi")
-            hist = cand.groupBy(*g, "prefix", digit).agg(F.count(F.lit(1)).alias("cnt"))
-        joined = hist.join(bounded(targets), [*g, "prefix"], "inner")
+            cand = base.select(*g, "_k", prefix(r)).join(bounded(wanted), [*g, "prefix"], "left_semi")
+            hist = cand.groupBy(*g, "prefix", digit(r)).agg(F.count(F.lit(1)).alias("cnt"))
+        joined = hist.join(bounded(targets.drop("cnt")), [*g, "prefix"], "inner")
         w = Window.partitionBy(*g, "tag").orderBy("digit")
         joined = joined.withColumn("_cum", F.sum("cnt").over(w))
         chosen = joined.where((F.col("_cum") - F.col("cnt") <= F.col("rank"))
                               & (F.col("rank") < F.col("_cum")))
         targets = materialize(chosen.select(
             *g, "tag", (F.col("rank") - (F.col("_cum") - F.col("cnt"))).alias("rank"),
-            F.shiftleft("prefix", 16).bitwiseOR(F.col("digit")).alias("prefix")))
+            F.shiftleft("prefix", 16).bitwiseOR(F.col("digit")).alias("prefix"), "cnt"))
+        if r == 3:
+            picked = base.join(bounded(targets.select(*g, "tag", F.col("prefix").alias("_k"))),
+                               [*g, "_k"]).groupBy(*g, "tag").agg(F.first("_v").alias("_v"))
+            break
+        largest = targets.agg(F.max("cnt")).first()[0] or 0
+        if largest <= finish_rows:
+            # Rank inside the wanted buckets; each window partition is one
+            # (group, rank) bucket of at most finish_rows rows.
+            cand = base.select(*g, "_v", "_k", prefix(r + 1)).join(
+                bounded(targets.select(*g, "tag", "rank", "prefix")), [*g, "prefix"])
+            order = Window.partitionBy(*g, "tag").orderBy("_k")
+            picked = (cand.withColumn("_pos", F.row_number().over(order) - 1)
+                      .where(F.col("_pos") == F.col("rank")).select(*g, "tag", "_v"))
+            break
 
-    picked = (base.join(bounded(targets.select(*g, "tag", F.col("prefix").alias("_k"))), [*g, "_k"])
-              .groupBy(*g, "tag").agg(F.first("_v").alias("_v")))
     pair = picked.groupBy(*g).agg(
         F.max(F.when(F.col("tag") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("tag") == "hi", F.col("_v"))).alias("_hi"))

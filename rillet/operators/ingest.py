@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.functions import (field, java_trim, parse_double, parse_int,
-                              parse_local_datetime, split_fields)
+from rillet.functions import (datetime_parts, field, java_trim, parse_double, parse_int,
+                              resolve_local_datetime, split_fields)
 from rillet.operators.joins import BROADCAST_MAX_ROWS, measured
 
 
@@ -144,8 +144,14 @@ def ingest_card(messages: DataFrame, on_error: str = "quarantine") -> Ingested:
 
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per message position: redelivered copies are identical rows."""
-    return messages.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    """One row per message position (topic, partition, offset).
+
+    A redelivered message is a copy identical in every column, so keeping
+    distinct rows of the projected columns keeps one row per position. The
+    de-duplication is a hash aggregate on those columns, with no per-group
+    buffers and no sort.
+    """
+    return messages.distinct()
 
 
 # --------------------------------------------------------------------------
@@ -190,14 +196,16 @@ def parse_trip(lines: DataFrame) -> DataFrame:
             parsed = parsed.withColumn(names[i], raw)
             continue
         if kind == "time":
-            value, code = parse_local_datetime(raw, sep=" ", smart=True), "bad_datetime"
+            # The parts get their own column so the text is matched once.
+            parsed = parsed.withColumn(f"_p{i}", datetime_parts(raw, sep=" "))
+            value, code = resolve_local_datetime(F.col(f"_p{i}"), smart=True), "bad_datetime"
         elif kind == "int":
             value, code = parse_int(raw, trim=False), "bad_integer"
         else:
             value, code = parse_double(raw, trim=False), "bad_number"
         parsed = parsed.withColumn(names[i], value)
         reason = reason.when(F.col(names[i]).isNull(), F.lit(code))
-    return parsed.withColumn("reason", reason).drop("_f")
+    return parsed.withColumn("reason", reason).drop("_f", *[f"_p{i}" for i in TRIP_TIMES])
 
 
 def ingest_taxi(lines: DataFrame, on_error: str = "drop") -> Ingested:
@@ -208,6 +216,18 @@ def ingest_taxi(lines: DataFrame, on_error: str = "drop") -> Ingested:
 # --------------------------------------------------------------------------
 
 
+def rows_where(parsed: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the rows where ``keep`` holds, as a generator.
+
+    A plain filter on a column computed from the parse would be pushed below
+    the parse and would repeat every parsing expression inside the filter.
+    Emitting each kept row as a one-element array, and no array otherwise,
+    splits the rows after the parse, which then runs once per row.
+    """
+    record = F.array(F.struct(*[F.col(c) for c in columns]))
+    return parsed.select(F.inline(F.when(keep, record)))
+
+
 def _apply_policy(parsed: DataFrame, good_columns: list[str], bad_columns: list[str],
                   on_error: str, what: str, id_column: str = "line_id",
                   skip: str | None = None) -> Ingested:
@@ -216,15 +236,17 @@ def _apply_policy(parsed: DataFrame, good_columns: list[str], bad_columns: list[
     ok = F.col("reason").isNull()
     skipped = F.col(skip) if skip else F.lit(False)
     if on_error == "fail":
-        # The check reads the skip flag, which a join computes, so the
-        # optimizer cannot evaluate it before skipped rows are known; and it
-        # sits in a filter, so even a count of the result runs it.
-        guard = F.when(skipped | ok, F.lit(True)).otherwise(F.raise_error(F.concat(
+        # The check runs in the generator that emits accepted rows, so it
+        # runs for every row whatever columns a later step keeps; even a
+        # count of the result fails on a malformed row.
+        error = F.raise_error(F.concat(
             F.lit(f"malformed {what} {id_column}="), F.col(id_column).cast("string"),
-            F.lit(" reason="), F.col("reason"))))
-        accepted = parsed.where(guard).where(~skipped).select(*good_columns)
-        return Ingested(accepted, parsed.where(F.lit(False)).select(*bad_columns))
+            F.lit(" reason="), F.col("reason")))
+        record = F.array(F.struct(*[F.col(c) for c in good_columns]))
+        accepted = parsed.select(F.inline(
+            F.when(skipped, F.lit(None)).when(ok, record).otherwise(error)))
+        return Ingested(accepted, rows_where(parsed, F.lit(False), bad_columns))
     if on_error not in ("drop", "quarantine"):
         raise ValueError(f"on_error must be fail, drop or quarantine, not {on_error!r}")
-    kept = parsed.where(~skipped)
-    return Ingested(kept.where(ok).select(*good_columns), kept.where(~ok).select(*bad_columns))
+    return Ingested(rows_where(parsed, ~skipped & ok, good_columns),
+                    rows_where(parsed, ~skipped & ~ok, bad_columns))

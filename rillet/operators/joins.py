@@ -2,9 +2,9 @@
 
 A side is broadcast only after its row count has been measured and found
 below a bound; otherwise the join stays a shuffle join, which adaptive query
-execution may still split for skewed keys. The measured side is first
-materialized (checkpointed to the shared folder when one is configured), so
-the count and the join read the same rows and the side is computed once.
+execution may still split for skewed keys. The measured side is cached while
+it is counted, so the count and the join read the same rows and the side is
+computed once.
 """
 
 from __future__ import annotations
@@ -21,17 +21,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder,
-    else a persisted copy that is recomputed from lineage if lost.
+    The rows are written as a Parquet table under the shared scratch folder
+    (the cluster's ``spark.checkpoint.dir``) and read back: one job, and the
+    result survives the loss of any executor.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    from rillet.session import scratch_path
+
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def measured(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and return it with its row count."""
-    df = materialize(df)
+    """Cache ``df``, count it and return both: one job.
+
+    Used for small sides whose size decides a join strategy. Cached blocks
+    lost with an executor are recomputed from the lineage.
+    """
+    df = df.persist()
     return df, df.count()
 
 

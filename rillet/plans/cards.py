@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions import is_finite, parse_local_datetime
+from rillet.functions import datetime_parts, is_finite, resolve_local_datetime
 from rillet.operators.aggregates import exact_medians
 from rillet.operators.ingest import distinct_deliveries, ingest_card
 from rillet.operators.ordering import with_positions
@@ -36,7 +36,7 @@ HIGH_VALUE_COLUMNS = ["kafka_partition", "kafka_offset", "number", "card_type",
 
 
 def card_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "card_messages")
+    return read_table(spark, folder, "card_messages", spread=True)
 
 
 def accepted_cards(messages: DataFrame, *columns: str) -> DataFrame:
@@ -65,12 +65,15 @@ def hourly_card_totals(accepted: DataFrame) -> DataFrame:
     Event time is ``transaction_time`` in exactly ``yyyy-MM-ddTHH:mm:ss``
     form; other values leave the row out.
     """
-    timed = accepted.withColumn("_ts", parse_local_datetime("transaction_time", sep="T", smart=False))
-    timed = timed.where(F.col("_ts").isNotNull())
+    timed = accepted.withColumn("_tp", datetime_parts("transaction_time", sep="T"))
+    timed = timed.withColumn("_ts", resolve_local_datetime(F.col("_tp"), smart=False))
     finite = F.when(is_finite("amount"), F.col("amount"))
+    # Rows without a time form one null window, removed after aggregating:
+    # a filter before it would repeat the time parsing inside the filter.
     return (timed.groupBy(F.window("_ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_transactions"),
                  F.coalesce(F.sum(finite), F.lit(0.0)).alias("total_amount"))
+            .where(F.col("w").isNotNull())
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n_transactions", "total_amount"))
 

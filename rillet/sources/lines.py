@@ -19,9 +19,29 @@ from rillet.operators.joins import join_bounded
 LINE_COLUMNS = ["line_id", "source_file", "line_no", "line"]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored in ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read the Parquet table ``name`` stored in ``folder``.
+
+    With ``spread`` the rows are dealt out over every core when the scan
+    itself yields fewer tasks than that (see :func:`spread_rows`).
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over all cores if the input has fewer partitions.
+
+    A table stored as a few large row groups scans as a few tasks, leaving
+    CPU-heavy parsing on a handful of cores. Parsing costs far more than a
+    round-robin exchange of the raw rows, so the rows are spread first. When
+    the scan already has at least one task per core, as it does for large
+    inputs, nothing is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from rillet.operators.aggregates import approx_medians, exact_medians, mean_of, typed_sums
+from rillet.operators.aggregates import (approx_medians, exact_medians, mean_of, radix_medians,
+                                         typed_sums)
 from rillet.operators.ingest import ingest_card, ingest_retail, ingest_taxi, mark_first_lines
 from rillet.operators.ordering import top_n, with_positions
 from rillet.operators.sketch import build_sketch, dimensions, estimate, merge_sketches
@@ -144,25 +145,35 @@ def test_taxi_variants(spark):
                    10: "bad_datetime", 11: "too_few_fields", 12: "bad_number"}
 
 
-def test_exact_median_matches_numpy_with_hot_values(spark):
+@pytest.mark.parametrize("method", ["counts", "radix-window", "radix-full"])
+def test_exact_median_matches_numpy_with_hot_values(spark, method):
     rng = np.random.default_rng(3)
     g = rng.integers(0, 4, 5001)
     x = np.round(rng.normal(10, 50, 5001), 2)
     x[:1700] = 12.5               # one value holds a third of the rows
     x[10], x[11], x[12] = np.inf, -np.inf, np.nan
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(g, x)], "g int, x double")
-    got = {r.g: (r.n_values, r.median) for r in exact_medians(df, "x", ["g"]).collect()}
+    median = {"counts": exact_medians,
+              "radix-window": radix_medians,
+              "radix-full": lambda *a: radix_medians(*a, finish_rows=0)}[method]
+    got = {r.g: (r.n_values, r.median) for r in median(df, "x", ["g"]).collect()}
     for key in range(4):
         vals = x[(g == key) & ~np.isnan(x)]
         assert got[key][0] == len(vals) and got[key][1] == pytest.approx(np.median(vals))
-    whole = exact_medians(df, "x").first()
+    whole = median(df, "x").first()
     assert whole.n_values == 5000 and whole.median == np.median(x[~np.isnan(x)])
 
 
 def test_exact_median_of_even_count_and_of_nothing(spark):
     df = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
     assert exact_medians(df, "x").first().median == 3.0
-    assert exact_medians(df.where("x > 100"), "x").count() == 0
+    assert tuple(exact_medians(df.where("x > 100"), "x").first()) == (0, None)
+    assert radix_medians(df, "x").first().median == 3.0
+
+
+def test_exact_median_switches_to_radix_beyond_the_distinct_bound(spark):
+    df = spark.range(1001).select((F.col("id") * 0.5).alias("x"))
+    assert exact_medians(df, "x", distinct_bound=10).first().median == 250.0
 
 
 def test_approx_median_rank_error(spark):
