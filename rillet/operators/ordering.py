@@ -17,7 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import materialize
+from rillet.operators.joins import materialize, measured
+
+#: Largest input numbered by one window in one task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], position: str = "position") -> DataFrame:
@@ -32,15 +35,23 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], position: str = "posit
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], position: str = "position",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None,
+                   single_task_rows: int | None = None) -> DataFrame:
     """Every row of ``df`` with its 1-based place in ``order`` (a total order).
 
-    The range partitioner samples the sort key, so partitions are balanced
-    even when a leading key is hot (the order is total, so every key tuple is
-    distinct). The numbered rows are materialized once, so the partition
-    sizes and the rows they number come from the same run.
+    The input is counted first; up to :data:`SINGLE_TASK_ROWS` rows are
+    numbered by one window. Larger inputs are range-partitioned: the range
+    partitioner samples the sort key, so partitions are balanced even when a
+    leading key is hot (the order is total, so every key tuple is distinct),
+    and the numbered rows are materialized once, so the partition sizes and
+    the rows they number come from the same run.
     """
     spark = df.sparkSession
+    df, n = measured(df)
+    if n <= (SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
+        # Small enough for one task: a single window over a measured size.
+        number = F.row_number().over(Window.orderBy(*order)).cast("long")
+        return df.select(number.alias(position), *df.columns)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)

@@ -185,12 +185,14 @@ def test_approx_median_rank_error(spark):
     assert r.n_values == 20000 and abs(rank - 10000) <= 0.01 * 20000 and r.approx_median in set(x)
 
 
-def test_positions_match_a_sorted_list(spark):
+@pytest.mark.parametrize("single_task_rows", [None, 0])
+def test_positions_match_a_sorted_list(spark, single_task_rows):
     rng = random.Random(11)
     rows = [(i, rng.choice(["b", "a", "c", None]), rng.choice([1, 2, None])) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, name string, age int")
     order = [F.col("name").asc_nulls_last(), F.col("age").asc_nulls_last(), F.col("id")]
-    got = [(r.position, r.id) for r in with_positions(df, order, partitions=5).collect()]
+    got = [(r.position, r.id) for r in with_positions(df, order, partitions=5,
+                                                                  single_task_rows=single_task_rows).collect()]
     key = lambda r: (r[1] is None, r[1] or "", r[2] is None, r[2] or 0, r[0])
     want = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=key))]
     assert sorted(got) == want
