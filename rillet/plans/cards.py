@@ -87,8 +87,8 @@ def card_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that do not parse, with their reason."""
-    return ingest_card(card_messages(spark, folder)).rejected
+    """Messages that do not parse, with their reason (every delivery)."""
+    return ingest_card(card_messages(spark, folder)).rejected.drop("topic")
 
 
 def card_high_value(spark: SparkSession, folder: str) -> DataFrame:

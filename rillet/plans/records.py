@@ -117,13 +117,18 @@ def avg_credit_score(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "credit_scores"))
 
 
+def invalid_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Score records whose e-mail is not well formed: the data-quality table."""
+    scores = R.flag_emails(read_table(spark, folder, "student_scores"))
+    return scores.where(~F.col("email_valid")).select("score_id", "name", "email", "subject")
+
+
 # ---------------------------------------------------------------- jobs
 
 
 def run_email_quality(spark: SparkSession, folder: str, output_path: str) -> None:
-    """Write the score records whose email is not well formed to a data-quality table."""
-    flagged = validate_emails(spark, folder)
-    write_table(flagged.where(~F.col("email_valid")), output_path)
+    """Write the score records whose e-mail is not well formed to a data-quality table."""
+    write_table(invalid_emails(spark, folder), output_path)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -148,6 +153,12 @@ SELECT score_id, email,
 FROM student_scores
 """
 
+INVALID_EMAILS_SQL = """
+SELECT s.score_id, s.name, s.email, s.subject
+FROM student_scores s JOIN (""" + EMAIL_FLAGS_SQL + """) f ON s.score_id = f.score_id
+WHERE NOT f.email_valid
+"""
+
 NAMES_IN_COUNTRY_SQL = """
 SELECT student_id, name FROM roster WHERE country = 'Canada'
 """

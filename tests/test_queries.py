@@ -18,7 +18,9 @@ PAIRS = {
     "retail_first_n": (retail.retail_first_n, retail.FIRST_RETAIL_ROWS_SQL),
     "retail_month_year_keys": (retail.retail_month_year_keys, retail.MONTH_YEAR_KEYS_SQL),
     "card_ingest": (cards.card_ingest, cards.CARD_INGEST_SQL),
-    "card_rejects": (lambda s, f: cards.card_rejects(s, f).drop("topic"), cards.CARD_DEAD_LETTERS_SQL),
+    "card_rejects": (cards.card_rejects, cards.CARD_DEAD_LETTERS_SQL),
+    "retail_quarantine": (retail.retail_quarantine, retail.QUARANTINED_RETAIL_SQL),
+    "invalid_emails": (records.invalid_emails, records.INVALID_EMAILS_SQL),
     "card_high_value": (cards.card_high_value, cards.CARD_HIGH_VALUE_SQL),
     "card_type_counts": (cards.card_type_counts, cards.CARD_TYPE_COUNTS_SQL),
     "card_type_summary": (cards.card_type_summary, cards.CARD_TYPE_SUMMARY_SQL),
