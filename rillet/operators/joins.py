@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Largest row count broadcast to every task: a few narrow columns, so tens
+#: of megabytes at most.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
