@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_bounded
+from rillet.operators.joins import join_bounded, materialize
 
 LINE_COLUMNS = ["line_id", "source_file", "line_no", "line"]
 
@@ -58,7 +58,7 @@ def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
                    F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("row_id")))
-    raw = raw.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else raw.persist()
+    raw = materialize(raw)
     splits = (raw.groupBy("source_file", "block_start")
               .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row")))
     earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(
