@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from rillet.operators.ingest import ingest_taxi
+from rillet.operators.ingest import ingest_retail_strict
 from rillet.plans import cards, retail, taxi, text
 from rillet.sources.lines import read_line_table, read_text_optional
 from rillet.sources.topic import MESSAGE_SCHEMA, FolderTopic
@@ -60,6 +61,22 @@ def test_retail_job_writes_three_tables_and_balances(spark, tmp):
     assert reasons == ["bad_amount", "bad_date", "short_row", "short_row"]
 
 
+def test_strict_ingest_writes_nothing_on_a_bad_line(spark, tmp):
+    src, out = os.path.join(tmp, "in"), os.path.join(tmp, "out")
+    write_files(src, {"a.csv": ["customer_id,trans_date,tran_amount", "CS1,15-Jan-14,98",
+                                "CS2,08-Jul-13,12x"]})
+    strict = ingest_retail_strict(read_line_table(spark, src))
+    try:
+        strict.write.parquet(out)
+        raised = False
+    except Exception as error:
+        raised = "malformed retail line" in str(error)
+    assert raised
+    written = [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")] \
+        if os.path.exists(out) else []
+    assert written == []
+
+
 def test_word_count_job_writes_pairs(spark, tmp):
     src, out = os.path.join(tmp, "in"), os.path.join(tmp, "out")
     write_files(src, {"t1.txt": ["The cat, the hat!", "", "!!!"], "t2.txt": ["don't a_b 1"]})
