@@ -91,7 +91,9 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
     """
     g = list(group_cols)
     v = F.col(value)
-    kept = df.where(v.isNotNull() & ~F.isnan(v))
+    # The projection is written once, so the upstream work is not repeated
+    # by the distinct check and the median pass.
+    kept = materialize(df.where(v.isNotNull() & ~F.isnan(v)).select(*g, value))
     widest = (kept.groupBy(*g).agg(F.approx_count_distinct(v, 0.02).alias("_d"))
               .agg(F.max("_d")).first()[0])
     if widest is not None and widest * 1.1 > distinct_bound:

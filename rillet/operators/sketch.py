@@ -42,11 +42,22 @@ def cell_hits(keys: DataFrame, key: str, depth: int, width: int) -> DataFrame:
             .select("row", bucket_of(F.col("row"), F.col("_key"), width).alias("bucket")))
 
 
-def build_sketch(keys: DataFrame, key: str, epsilon: float, delta: float) -> DataFrame:
-    """The sketch table ``(row, bucket, cnt)`` of column ``key`` of ``keys``."""
+def build_sketch(keys: DataFrame, key: str, epsilon: float, delta: float,
+                 weight: str | None = None) -> DataFrame:
+    """The sketch table ``(row, bucket, cnt)`` of column ``key`` of ``keys``.
+
+    With ``weight`` each row adds that many occurrences of its key; since the
+    sketch is linear, a sketch of pre-counted keys equals the sketch of the
+    rows they were counted from.
+    """
     depth, width = dimensions(epsilon, delta)
-    return cell_hits(keys, key, depth, width).groupBy("row", "bucket").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    if weight is None:
+        return cell_hits(keys, key, depth, width).groupBy("row", "bucket").agg(
+            F.count(F.lit(1)).alias("cnt"))
+    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
+    weighted = (keys.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), weight, rows)
+                .select("row", bucket_of(F.col("row"), F.col("_key"), width).alias("bucket"), weight))
+    return weighted.groupBy("row", "bucket").agg(F.sum(weight).cast("long").alias("cnt"))
 
 
 def merge_sketches(*sketches: DataFrame) -> DataFrame:

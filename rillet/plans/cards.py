@@ -141,10 +141,16 @@ def account_sketch(accepted: DataFrame) -> DataFrame:
 
 
 def cms_frequencies(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated and exact count per account number."""
+    """Estimated and exact count per account number.
+
+    The exact counts are needed for the output anyway, so the sketch is
+    built from them (the sketch is linear) and the rows are aggregated once.
+    """
     accepted = accepted_cards(card_messages(spark, folder), "account_number")
-    est = estimate(account_sketch(accepted), accepted, "account_number", CMS_EPSILON, CMS_DELTA)
-    exact = accepted.groupBy("account_number").agg(F.count(F.lit(1)).alias("true_count"))
+    exact = accepted.where(F.col("account_number").isNotNull()).groupBy("account_number").agg(
+        F.count(F.lit(1)).alias("true_count"))
+    sketch = build_sketch(exact, "account_number", CMS_EPSILON, CMS_DELTA, weight="true_count")
+    est = estimate(sketch, exact, "account_number", CMS_EPSILON, CMS_DELTA)
     return est.join(exact, "account_number")
 
 

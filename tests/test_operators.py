@@ -222,6 +222,9 @@ def test_sketch_never_underestimates_and_merges(spark):
                             build_sketch(ided.where("id >= 1500"), "key", eps, delta))
     cells = {(r.row, r.bucket): r.cnt for r in sketch.collect()}
     assert {(r.row, r.bucket): r.cnt for r in halves.collect()} == cells
+    counted = df.groupBy("key").count()
+    weighted = build_sketch(counted, "key", eps, delta, weight="count")
+    assert {(r.row, r.bucket): r.cnt for r in weighted.collect()} == cells
 
 
 def test_typed_sums(spark):
