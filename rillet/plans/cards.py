@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillet.functions import datetime_parts, is_finite, resolve_local_datetime
 from rillet.operators.aggregates import exact_medians
 from rillet.operators.ingest import distinct_deliveries, ingest_card
+from rillet.operators.joins import materialize
 from rillet.operators.ordering import with_positions
 from rillet.operators.sketch import build_sketch, estimate
 from rillet.operators.transactions import above, render_card, uplift
@@ -143,12 +144,13 @@ def account_sketch(accepted: DataFrame) -> DataFrame:
 def cms_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated and exact count per account number.
 
-    The exact counts are needed for the output anyway, so the sketch is
-    built from them (the sketch is linear) and the rows are aggregated once.
+    The exact counts are needed for the output anyway, so they are written
+    once and the sketch is built from them (the sketch is linear): the rows
+    are parsed and aggregated a single time.
     """
     accepted = accepted_cards(card_messages(spark, folder), "account_number")
-    exact = accepted.where(F.col("account_number").isNotNull()).groupBy("account_number").agg(
-        F.count(F.lit(1)).alias("true_count"))
+    exact = materialize(accepted.where(F.col("account_number").isNotNull())
+                        .groupBy("account_number").agg(F.count(F.lit(1)).alias("true_count")))
     sketch = build_sketch(exact, "account_number", CMS_EPSILON, CMS_DELTA, weight="true_count")
     est = estimate(sketch, exact, "account_number", CMS_EPSILON, CMS_DELTA)
     return est.join(exact, "account_number")
