@@ -1,13 +1,11 @@
 """Operators on rows built here: ingest policies, filters, means, medians,
 positions, sketches and typed sums."""
 
-import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rillet.operators.aggregates import (approx_medians, exact_medians, mean_of, radix_medians,
                                          typed_sums)
