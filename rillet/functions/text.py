@@ -17,15 +17,25 @@ from rillet.functions.fields import _col
 NON_WORD = r"[^A-Za-z0-9_]+"
 
 
-def word_tokens(c: Column | str) -> Column:
-    """Array of lower-case tokens of a line, with Java ``split`` semantics."""
+def word_pieces(c: Column | str) -> Column:
+    """Array of the word pieces of a line, case kept, with Java ``split``
+    semantics. Pieces hold only ASCII word characters, so lower-casing each
+    piece after splitting (for example after an explode) gives the tokens.
+    """
     line = _col(c)
-    # Lower-case after splitting: some non-ASCII letters lower-case to ASCII
-    # ones (the Kelvin sign becomes 'k'), which must stay separators.
     trimmed = F.regexp_replace(line, NON_WORD + r"\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
-            .otherwise(F.transform(F.split(trimmed, NON_WORD, -1), F.lower)))
+            .otherwise(F.split(trimmed, NON_WORD, -1)))
+
+
+def word_tokens(c: Column | str) -> Column:
+    """Array of lower-case tokens of a line, with Java ``split`` semantics.
+
+    Lower-casing comes after splitting: some non-ASCII letters lower-case to
+    ASCII ones (the Kelvin sign becomes 'k'), and they must stay separators.
+    """
+    return F.transform(word_pieces(c), F.lower)
 
 
 def code_points(c: Column | str) -> Column:
