@@ -184,13 +184,13 @@ def parse_trip(lines: DataFrame) -> DataFrame:
     Reason: ``too_few_fields``, else that of the lowest failing field:
     ``bad_datetime``, ``bad_integer`` or ``bad_number``.
     """
-    parsed = lines.withColumn("_f", F.transform(split_fields("line"), java_trim))
+    parsed = lines.withColumn("_f", split_fields("line"))
     reason = F.when(F.size("_f") < 20, F.lit("too_few_fields"))
     kinds = {**{i: "text" for i in TRIP_TEXT}, **{i: "time" for i in TRIP_TIMES},
              **{i: "int" for i in TRIP_INTS}, **{i: "double" for i in TRIP_DOUBLES}}
     names = {**TRIP_TEXT, **TRIP_TIMES, **TRIP_INTS, **TRIP_DOUBLES}
     for i in sorted(kinds):
-        raw = field(F.col("_f"), i)
+        raw = java_trim(field(F.col("_f"), i))
         kind = kinds[i]
         if kind == "text":
             parsed = parsed.withColumn(names[i], raw)
