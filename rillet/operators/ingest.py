@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rillet.functions import (datetime_parts, field, java_trim, parse_double, parse_int,
                               resolve_local_datetime, split_fields)
 from rillet.operators.joins import BROADCAST_MAX_ROWS, measured
+from rillet.sources.lines import spread_rows
 
 
 class Ingested(NamedTuple):
@@ -93,8 +94,11 @@ def ingest_retail(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
     """Retail ingest of a line table under an error policy.
 
     The first line of every file is dropped unconditionally, header or not.
+    The per-file minimum reads the narrow ``source_file, line_no`` scan; the
+    marked lines are then spread over the cores (when the scan has fewer
+    tasks than cores) before the parse.
     """
-    parsed = parse_retail(mark_first_lines(lines))
+    parsed = parse_retail(spread_rows(mark_first_lines(lines)))
     return _apply_policy(parsed, RETAIL_COLUMNS, QUARANTINE_COLUMNS, on_error, "retail line",
                          skip="_first")
 
