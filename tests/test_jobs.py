@@ -52,6 +52,8 @@ def test_retail_job_writes_three_tables_and_balances(spark, tmp):
                   "CS3,2013-02-11,5", "CS4,11/02/2013,7", "CS5,08-Jul-13,4x", ""],
         "b.csv": ["CS9,01-Jan-14,1", "CS6,15-Jan-14,2", "CS7590230-Jan-1589"],
     })
+    loose = retail.read_retail_files(spark, src, on_error="drop").accepted
+    assert sorted(r.customer_id for r in loose.collect()) == ["CS1", "CS2", "CS3", "CS4", "CS6"]
     counts = retail.run_retail_analytics(spark, src, out)
     assert counts == {"lines": 10, "files": 2, "accepted": 4, "rejected": 4}
     monthly = {(r.month, r.year): (r.n_rows, r.avg_amount)
