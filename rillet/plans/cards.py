@@ -106,8 +106,12 @@ def card_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_type_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per card type: count, and total, mean and exact median of finite amounts."""
-    accepted = accepted_cards(card_messages(spark, folder), "card_type", "amount")
+    """Per card type: count, and total, mean and exact median of finite amounts.
+
+    The de-duplicated rows are written once and read by both aggregates.
+    """
+    accepted = materialize(accepted_cards(card_messages(spark, folder), "card_type", "amount")
+                           .select("card_type", "amount"))
     finite = F.when(is_finite("amount"), F.col("amount"))
     stats = accepted.groupBy("card_type").agg(
         F.count(F.lit(1)).alias("n_transactions"),
