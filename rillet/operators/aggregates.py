@@ -2,10 +2,12 @@
 
 Every aggregate here is a partial-then-final aggregation, so a hot key is
 combined inside each task before the shuffle and no group is ever held whole
-in one task. That includes the exact median, which is found by a radix
-selection over an order-preserving 64-bit key of the value: four rounds,
-each counting rows per 16-bit digit (at most 65,536 counts per group), each
-narrowing the search to the digit that holds the wanted rank.
+in one task. That includes the exact median: when the distinct values per
+group are few enough (measured first), it keeps one count per distinct value
+(``percentile_disc``); otherwise a radix selection over an order-preserving
+64-bit key of the value runs up to four rounds, each counting rows per 16-bit
+digit (at most 65,536 counts per group), each narrowing the search to the
+digit that holds the wanted rank.
 """
 
 from __future__ import annotations
