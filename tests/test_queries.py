@@ -20,6 +20,7 @@ PAIRS = {
     "card_ingest": (cards.card_ingest, cards.CARD_INGEST_SQL),
     "card_rejects": (cards.card_rejects, cards.CARD_DEAD_LETTERS_SQL),
     "retail_quarantine": (retail.retail_quarantine, retail.QUARANTINED_RETAIL_SQL),
+    "retail_top_customers": (retail.retail_top_customers, retail.TOP_CUSTOMERS_SQL),
     "invalid_emails": (records.invalid_emails, records.INVALID_EMAILS_SQL),
     "card_high_value": (cards.card_high_value, cards.CARD_HIGH_VALUE_SQL),
     "card_type_counts": (cards.card_type_counts, cards.CARD_TYPE_COUNTS_SQL),
