@@ -3,8 +3,8 @@
 Every aggregate here is a partial-then-final aggregation, so a hot key is
 combined inside each task before the shuffle and no group is ever held whole
 in one task. That includes the exact median: when the distinct values per
-group are few enough (measured first), it keeps one count per distinct value
-(``percentile_disc``); otherwise a radix selection over an order-preserving
+group are few enough (measured first), it counts each distinct value and
+ranks them with a bounded window; otherwise a radix selection over an order-preserving
 64-bit key of the value runs up to four rounds, each counting rows per 16-bit
 digit (at most 65,536 counts per group), each narrowing the search to the
 digit that holds the wanted rank.
@@ -85,13 +85,17 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
     ``count_name`` and ``median_name``; without groups, always one row (a
     null median when there is no value). The distinct values per group are
     estimated first (a HyperLogLog sketch per group). If no group has more
-    than ``distinct_bound`` of them, the two middle values come from
-    ``percentile_disc``, whose state is one count per distinct value and
-    merges partially, so memory is bounded by that check and hot values cost
-    nothing. Otherwise :func:`radix_medians` finds them, with memory bounded
-    whatever the data.
+    than ``distinct_bound`` of them, each distinct value is counted (a
+    partial aggregation, so hot values cost one row per task) and a running
+    sum over each group's sorted distinct values finds the two middle
+    values; the window's partitions are bounded by that check. Otherwise
+    :func:`radix_medians` finds them, with memory bounded whatever the data.
     """
     g = list(group_cols)
+    single = not g
+    if single:
+        # A constant group keeps every join below an equi-join.
+        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
     v = F.col(value)
     # The projection is written once, so the upstream work is not repeated
     # by the distinct check and the median pass.
@@ -99,12 +103,42 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
     widest = (kept.groupBy(*g).agg(F.approx_count_distinct(v, 0.02).alias("_d"))
               .agg(F.max("_d")).first()[0])
     if widest is not None and widest * 1.1 > distinct_bound:
-        return radix_medians(kept, value, g, count_name, median_name, max_broadcast_rows,
-                             finish_rows)
-    lower = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
-    upper = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}` DESC)")
-    return kept.groupBy(*g).agg(F.count(F.lit(1)).alias(count_name),
-                                ((lower + upper) / 2.0).alias(median_name))
+        result = radix_medians(kept, value, g, count_name, median_name, max_broadcast_rows,
+                               finish_rows)
+    else:
+        result = _counted_medians(kept, value, g, count_name, median_name)
+    if not single:
+        return result
+    # Without groups there is always one row, with a null median when empty.
+    one = kept.sparkSession.range(1).select(F.lit(0).alias("_all"))
+    return one.join(result, "_all", "left").select(
+        F.coalesce(F.col(count_name), F.lit(0).cast("long")).alias(count_name), median_name)
+
+
+def _counted_medians(kept: DataFrame, value: str, g: list[str], count_name: str,
+                     median_name: str) -> DataFrame:
+    """Medians from the counts of each distinct value per group.
+
+    The count is a hash shuffle spread over every reducer; each group's
+    distinct values are then ranked by a running sum in a window whose
+    partitions hold one row per distinct value of one group.
+    """
+    counted = kept.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    counted = (counted.withColumn("_cum", F.sum("_c").over(running))
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
+    lo_rank = F.floor((F.col("_n") - 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2)
+    before = F.col("_cum") - F.col("_c")
+
+    def holds(rank: Column) -> Column:
+        return (before <= rank) & (rank < F.col("_cum"))
+
+    pair = counted.where(holds(lo_rank) | holds(hi_rank)).groupBy(*g).agg(
+        F.max("_n").alias(count_name),
+        F.max(F.when(holds(lo_rank), F.col(value))).alias("_lo"),
+        F.max(F.when(holds(hi_rank), F.col(value))).alias("_hi"))
+    return pair.select(*g, count_name, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name))
 
 
 def radix_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
