@@ -68,8 +68,8 @@ def order_key(value: Column) -> Column:
 
 #: Largest bucket finished by one window sort instead of more radix rounds.
 FINISH_ROWS = 1_000_000
-#: Most distinct values per group for which one value-count map per group is
-#: kept (Spark's ``percentile_disc``); beyond it the radix selection runs.
+#: Most distinct values per group ranked by one window partition per group;
+#: beyond it the radix selection runs.
 DISTINCT_BOUND = 500_000
 
 
