@@ -223,13 +223,16 @@ def radix_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
 
 
 def approx_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                   accuracy: int = 10_000, count_name: str = "n_values",
+                   accuracy: int = 1_000, count_name: str = "n_values",
                    median_name: str = "approx_median") -> DataFrame:
     """Approximate median per group with rank error at most ``n / accuracy``.
 
     The result is always one of the group's values. The sketch per group is
     bounded by ``accuracy`` whatever the group size and merges partially, so
-    very large or skewed groups cost no more memory than small ones.
+    very large or skewed groups cost no more memory than small ones. The
+    partial sketches of a group meet in one task, so their size (in
+    proportion to ``accuracy``) is what that task reads per map task; the
+    default keeps the rank error at 0.1% of n.
     """
     v = F.col(value)
     kept = df.where(v.isNotNull() & ~F.isnan(v))
