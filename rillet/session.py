@@ -30,27 +30,33 @@ def build_session(master: str | None = None, app_name: str = "rillet",
     return builder.getOrCreate()
 
 
+#: Private scratch folders of local sessions without a configured one, by application.
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh private folder (and the setting is
-    filled in so that ``DataFrame.checkpoint`` works); on a cluster the
-    setting is required, since a machine-local folder is not shared.
+    without that setting gets a fresh private folder (one per application,
+    also used for RDD checkpoints); on a cluster the setting is required,
+    since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="rillet-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_SCRATCH:
+        _LOCAL_SCRATCH[app] = tempfile.mkdtemp(prefix="rillet-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(_LOCAL_SCRATCH[app], "rdd"))
+    return _LOCAL_SCRATCH[app]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
