@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import datetime_parts, is_finite, resolve_local_datetime
-from rillet.operators.aggregates import exact_medians
+from rillet.operators.aggregates import count_by, exact_medians
 from rillet.operators.ingest import distinct_deliveries, ingest_card
 from rillet.operators.joins import materialize
 from rillet.operators.ordering import with_positions
@@ -102,7 +102,7 @@ def card_high_value(spark: SparkSession, folder: str) -> DataFrame:
 def card_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact number of distinct transactions per card type."""
     accepted = accepted_cards(card_messages(spark, folder), "card_type")
-    return accepted.groupBy("card_type").agg(F.count(F.lit(1)).alias("n_transactions"))
+    return count_by(accepted, "card_type", name="n_transactions")
 
 
 def card_type_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import records as R
-from rillet.operators.aggregates import typed_sums
+from rillet.operators.aggregates import count_by, typed_sums
 from rillet.operators.ordering import top_n, with_positions
 from rillet.sources.lines import read_table
 from rillet.sources.sinks import write_table
@@ -45,8 +45,7 @@ def names_by_country(spark: SparkSession, folder: str, country: str = COUNTRY) -
 
 
 def count_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "roster").groupBy("country").agg(
-        F.count(F.lit(1)).alias("n_students"))
+    return count_by(read_table(spark, folder, "roster"), "country", name="n_students")
 
 
 def stem_subjects(spark: SparkSession, folder: str) -> DataFrame:
