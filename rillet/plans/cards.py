@@ -178,22 +178,30 @@ def account_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def run_card_backfill(spark: SparkSession, source: KafkaTopic | FolderTopic,
+def _source(source: KafkaTopic | FolderTopic | str) -> KafkaTopic | FolderTopic:
+    return FolderTopic(source) if isinstance(source, str) else source
+
+
+def run_card_backfill(spark: SparkSession, source: KafkaTopic | FolderTopic | str,
                       sink: KafkaTopic | str) -> None:
-    """Replay a stored topic through the uplift job and publish ``(key, value)``."""
-    records = uplifted_records(ingest_card(read_messages(spark, source)).accepted)
+    """Replay a stored topic (a folder path or a topic) through the uplift job
+    and publish ``(key, value)`` records to a topic or an output folder."""
+    records = uplifted_records(ingest_card(read_messages(spark, _source(source))).accepted)
     write_messages(records, sink, key="out_key", value="out_value")
 
 
-def run_hourly_totals(spark: SparkSession, source: FolderTopic | KafkaTopic, output_path: str) -> None:
-    """Batch hourly totals of a stored topic, written as a table."""
-    accepted = accepted_cards(read_messages(spark, source), "amount", "transaction_time")
+def run_hourly_totals(spark: SparkSession, source: FolderTopic | KafkaTopic | str,
+                      output_path: str) -> None:
+    """Batch hourly totals of a stored topic (folder path or topic), written as a table."""
+    accepted = accepted_cards(read_messages(spark, _source(source)), "amount", "transaction_time")
     write_table(hourly_card_totals(accepted), output_path)
 
 
-def run_account_sketch(spark: SparkSession, source: FolderTopic | KafkaTopic, output_path: str) -> None:
-    """Build the account Count-Min Sketch; write the cells and the estimates."""
-    accepted = accepted_cards(read_messages(spark, source), "account_number")
+def run_account_sketch(spark: SparkSession, source: FolderTopic | KafkaTopic | str,
+                       output_path: str) -> None:
+    """Build the account Count-Min Sketch of a stored topic (folder path or
+    topic); write the cells and the estimates under ``output_path``."""
+    accepted = accepted_cards(read_messages(spark, _source(source)), "account_number")
     sketch = account_sketch(accepted)
     write_table(sketch, f"{output_path}/sketch")
     cells = spark.read.parquet(f"{output_path}/sketch")

@@ -116,7 +116,7 @@ def test_card_jobs_on_a_topic_folder(spark, tmp):
     published = sorted(r.value for r in spark.read.parquet(os.path.join(out, "published")).collect())
     assert published == ["Transaction(1,GOLD,11.0,x1,e,2024-01-01T10:15:00)"] * 2 + [
         "Transaction(3,GOLD,110.00000000000001,x1,e,2024-01-01T11:00:00)"]
-    cards.run_hourly_totals(spark, FolderTopic(topic), os.path.join(out, "hourly"))
+    cards.run_hourly_totals(spark, topic, os.path.join(out, "hourly"))
     hourly = sorted((str(r.window_start), r.n_transactions, r.total_amount)
                     for r in spark.read.parquet(os.path.join(out, "hourly")).collect())
     assert hourly == [("2024-01-01 10:00:00", 1, 10.0), ("2024-01-01 11:00:00", 1, 100.0)]
