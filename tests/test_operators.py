@@ -233,3 +233,29 @@ def test_typed_sums(spark):
     assert tuple(empty.agg(*typed_sums(empty)).first()) == (0, 0, False)
     with pytest.raises(TypeError):
         typed_sums(spark.createDataFrame([("x",)], "s string"))
+
+
+@pytest.mark.parametrize("parts,shuffle", [(1, "1"), (3, "5"), (8, "16")])
+def test_results_do_not_depend_on_partitioning(spark, parts, shuffle):
+    rng = random.Random(13)
+    days = ["15-Jan-14", "08-Jul-13", "30-Mar-13", "2013-02-11", "11/02/2013"]
+    lines = ["customer_id,trans_date,tran_amount"] + [
+        f"CS{rng.randint(1, 30)},{rng.choice(days)},{rng.choice(['5', '17', '1e2', 'x', ''])}"
+        for _ in range(500)]
+    table = line_table(spark, lines).repartition(parts)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+    try:
+        accepted = ingest_retail(table).accepted
+        means = sorted(tuple(r) for r in monthly_means(accepted).accepted.collect())
+        medians = exact_medians(accepted, "transaction_amount", ["customer_id"]).collect()
+        ordered = [r.line_id for r in with_positions(
+            accepted, [F.col("customer_id"), F.col("line_id")]).orderBy("position").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    reference = line_table(spark, lines)
+    ref_acc = ingest_retail(reference).accepted
+    assert means == sorted(tuple(r) for r in monthly_means(ref_acc).accepted.collect())
+    assert sorted(tuple(r) for r in medians) == sorted(
+        tuple(r) for r in exact_medians(ref_acc, "transaction_amount", ["customer_id"]).collect())
+    assert ordered == [r.line_id for r in ref_acc.orderBy("customer_id", "line_id").collect()]
