@@ -37,6 +37,7 @@ def test_retail_filter_and_monthly_means(spark):
     assert means == {("Jan", "14"): 98.0, ("Mar", "13"): 84.0, ("Jul", "13"): 108.5, ("Jul", "14"): 103.0}
     overall = mean_of(accepted, "transaction_amount").first()
     assert overall.n_rows == 6 and overall.avg_amount == pytest.approx(586 / 6)
+    assert tuple(mean_of(accepted.where("transaction_amount < 0"), "transaction_amount").first()) == (0, None)
 
 
 def test_high_value_excludes_100_and_nan_keeps_infinity(spark):
