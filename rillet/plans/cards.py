@@ -316,14 +316,14 @@ keys AS (SELECT account_number FROM distinct_accepted WHERE account_number IS NO
 hits AS (
   SELECT r AS row, CAST(('0x' || substr(md5(CAST(r AS VARCHAR) || ':' || account_number), 1, 8))::UBIGINT
          % 2719 AS INTEGER) AS bucket
-  FROM keys, range(5) t(r)),
+  FROM (SELECT account_number, unnest(range(5)) AS r FROM keys)),
 cells AS (SELECT row, bucket, count(*) AS cnt FROM hits GROUP BY row, bucket),
 accounts AS (SELECT account_number, count(*) AS true_count FROM keys GROUP BY account_number),
 probes AS (
   SELECT account_number, true_count, r AS row,
          CAST(('0x' || substr(md5(CAST(r AS VARCHAR) || ':' || account_number), 1, 8))::UBIGINT
          % 2719 AS INTEGER) AS bucket
-  FROM accounts, range(5) t(r))
+  FROM (SELECT account_number, true_count, unnest(range(5)) AS r FROM accounts))
 SELECT p.account_number, min(coalesce(c.cnt, 0)) AS est_count, any_value(p.true_count) AS true_count
 FROM probes p LEFT JOIN cells c ON p.row = c.row AND p.bucket = c.bucket
 GROUP BY p.account_number
