@@ -98,7 +98,7 @@ def ingest_retail(lines: DataFrame, on_error: str = "quarantine") -> Ingested:
     marked lines are then spread over the cores (when the scan has fewer
     tasks than cores) before the parse.
     """
-    parsed = parse_retail(spread_rows(mark_first_lines(lines)))
+    parsed = parse_retail(spread_rows(mark_first_lines(lines), probe=lines))
     return _apply_policy(parsed, RETAIL_COLUMNS, QUARANTINE_COLUMNS, on_error, "retail line",
                          skip="_first")
 

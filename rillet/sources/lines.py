@@ -29,17 +29,19 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return spread_rows(df) if spread else df
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
+def spread_rows(df: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Deal rows round-robin over all cores if the input has fewer partitions.
 
     A table stored as a few large row groups scans as a few tasks, leaving
     CPU-heavy parsing on a handful of cores. Parsing costs far more than a
     round-robin exchange of the raw rows, so the rows are spread first. When
     the scan already has at least one task per core, as it does for large
-    inputs, nothing is added.
+    inputs, nothing is added. ``probe`` (default ``df``) is the plan whose
+    partition count decides; pass the plain scan when ``df`` holds joins, so
+    that planning runs no stage.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (probe if probe is not None else df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
