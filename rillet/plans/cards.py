@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import datetime_parts, is_finite, resolve_local_datetime
 from rillet.operators.aggregates import count_by, exact_medians
-from rillet.operators.ingest import distinct_deliveries, ingest_card
+from rillet.operators.ingest import distinct_deliveries, ingest_card, parse_card
 from rillet.operators.joins import materialize
 from rillet.operators.ordering import with_positions
 from rillet.operators.sketch import build_sketch, estimate
@@ -182,6 +182,26 @@ def _source(source: KafkaTopic | FolderTopic | str) -> KafkaTopic | FolderTopic:
     return FolderTopic(source) if isinstance(source, str) else source
 
 
+def run_card_ingest(spark: SparkSession, source: KafkaTopic | FolderTopic | str,
+                    output_path: str) -> dict[str, int]:
+    """Type a stored topic: ``transactions`` (accepted, every delivery) and
+    ``quarantine`` (rejected messages with reason) under ``output_path``.
+
+    The messages are parsed once (cached while both tables are written);
+    returns the row counts, which add up to the messages read.
+    """
+    parsed = parse_card(read_messages(spark, _source(source))).persist()
+    try:
+        ok = F.col("reason").isNull()
+        write_table(parsed.where(ok).select(*INGEST_COLUMNS), f"{output_path}/transactions")
+        write_table(parsed.where(~ok).select("kafka_partition", "kafka_offset", "msg_key",
+                                             "msg_value", "reason"), f"{output_path}/quarantine")
+    finally:
+        parsed.unpersist()
+    return {name: spark.read.parquet(f"{output_path}/{name}").count()
+            for name in ("transactions", "quarantine")}
+
+
 def run_card_backfill(spark: SparkSession, source: KafkaTopic | FolderTopic | str,
                       sink: KafkaTopic | str) -> None:
     """Replay a stored topic (a folder path or a topic) through the uplift job

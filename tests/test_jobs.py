@@ -125,3 +125,19 @@ def test_card_jobs_on_a_topic_folder(spark, tmp):
     assert cells.where("row = 0").agg(F.sum("cnt")).first()[0] == 2
     est = {r.account_number: r.est_count for r in spark.read.parquet(os.path.join(out, "cms", "estimates")).collect()}
     assert est == {"x1": 2}
+
+
+def test_ingest_jobs_write_typed_and_quarantine_tables(spark, tmp):
+    topic, out = os.path.join(tmp, "topic"), os.path.join(tmp, "cards")
+    rows = [("t", 0, 0, "1", "1,GOLD,10,x1,e,2024-01-01T10:15:00", None),
+            ("t", 0, 1, "2", None, None), ("t", 0, 2, "3", "3,GOLD,abc,x1,e,t", None)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(topic)
+    assert cards.run_card_ingest(spark, topic, out) == {"transactions": 1, "quarantine": 2}
+    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect())
+    assert reasons == ["bad_amount", "null_value"]
+    src, trips = os.path.join(tmp, "in"), os.path.join(tmp, "trips")
+    # A made-up trip line and a broken copy of it.
+    good = "2,2023-01-01 00:26:10,2023-01-01 00:37:11,N,1,166,143,1,2.58,14.9,1,0.5,4.03,0,,1,24.18,1,1,2.75"
+    write_files(src, {"t.csv": [good, good[:40]]})
+    assert taxi.run_taxi_ingest(spark, src, trips) == {"trips": 1, "rejects": 1}
+    assert spark.read.parquet(os.path.join(trips, "trips")).first().pu_location_id == 166
