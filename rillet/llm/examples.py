@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,13 +13,14 @@ def remainder(doc_id: Column, n: int) -> Column:
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, *,
                    rows: int, max_chars: int) -> DataFrame:
-    """At most ``rows`` labelled texts as (doc_id, text, label), picked evenly by hashed id.
+    """At most ``rows`` texts of each label as (doc_id, text, label), picked evenly by hashed id.
 
     Null labels and null texts are left out, and so are texts over ``max_chars``
-    characters, so a sample holds at most ``rows * max_chars`` characters.
+    characters, so each label's sample holds at most ``rows * max_chars`` characters.
     """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+              .select("doc_id", F.col(label).alias("label"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place"))
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")

@@ -24,8 +24,8 @@ from rillet.llm.examples import labelled_texts, remainder
 
 #: Buckets of the feature hash, as a power of two.
 BUCKET_BITS = 18
-#: At most this many labelled texts are learned from, each of at most this many characters.
-SAMPLE_ROWS = 6000
+#: At most this many texts of each label are learned from, each of at most this many characters.
+SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 50_000
 
 

@@ -119,3 +119,34 @@ def ngrams(words: Words, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
     text = words.text_of()
     inside = np.flatnonzero(text[:count] == text[n - 1:])
     return mixed(total[inside]), inside
+
+
+class HashIndex:
+    """Finds 64-bit keys in a fixed, sorted list: an open-addressing table searched for many keys at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.bits = max(4, int(len(keys) * 2).bit_length())
+        self.table = np.full(1 << self.bits, -1, np.int32)
+        waiting, slot = np.arange(len(keys), dtype=np.int32), self._slot(keys)
+        while len(waiting):
+            free = self.table[slot] < 0
+            self.table[slot[free]] = waiting[free]
+            lost = self.table[slot] != waiting
+            waiting, slot = waiting[lost], (slot[lost] + 1) & ((1 << self.bits) - 1)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key in the list, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1, np.int32)
+        slot = self._slot(keys)
+        found = self.table[slot]
+        wrong = np.flatnonzero((found >= 0) & (self.keys[found] != keys))
+        while len(wrong):
+            slot[wrong] = (slot[wrong] + 1) & ((1 << self.bits) - 1)
+            found[wrong] = self.table[slot[wrong]]
+            wrong = wrong[(found[wrong] >= 0) & (self.keys[found[wrong]] != keys[wrong])]
+        return found
