@@ -184,12 +184,13 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     split = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
     split = grouped.join(split, "bucket").select("bucket", "doc_id", "size", "component")
-    split = saved(split.join(originals.select("doc_id", "bits"), "doc_id"))
+    split = saved(split.join(originals.select("doc_id", "bits", "bands"), "doc_id"))
     other = split.select("bucket", F.col("doc_id").alias("b"), F.col("size").alias("size_b"),
-                         F.col("bits").alias("bits_b"), F.col("component").alias("component_b"))
+                         F.col("bits").alias("bits_b"), F.col("bands").alias("bands_b"), F.col("component").alias("component_b"))
+    first_shared = F.get(F.array_intersect("bands", "bands_b"), F.lit(0)) == F.col("bucket")  # a pair may share many buckets
     left = (split.join(other, "bucket").where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("component_b"))
-                                              & _like_sized("size", "size_b") & (_differing("bits", "bits_b") <= DIFFERENT))
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+                                              & _like_sized("size", "size_b") & (_differing("bits", "bits_b") <= DIFFERENT) & first_shared)
+            .select(F.col("doc_id").alias("a"), "b"))
     links = links.union(_confirmed(left.join(pairs, ["a", "b"], "left_anti"), texts))
 
     classes = components(links).select(F.col("node").alias("first_id"), F.col("component").alias("class_id"))
