@@ -30,7 +30,8 @@ def split_fields(c: Column | str, sep: str = ",") -> Column:
     A null input gives null; an empty input gives one empty field, as in Java.
     """
     escaped = "\\" + sep if sep in r".$^{[(|)*+?\]}" else sep
-    stripped = F.regexp_replace(_col(c), f"{escaped}+\\z", "")
+    # A run is tried from its first separator only, so a long one is read once.
+    stripped = F.regexp_replace(_col(c), f"(?<!{escaped}){escaped}++\\z", "")
     return F.split(stripped, escaped, -1)
 
 

@@ -9,7 +9,7 @@ from rillet.functions.fields import _col
 
 #: Exactly one ``@`` with non-empty sides that hold no whitespace
 #: (``(?U)`` makes ``\s`` match every Unicode white-space character).
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+$"
+EMAIL_PATTERN = r"(?U)\A[^@\s]++@[^@\s]++\z"
 
 
 def email_is_valid(c: Column | str) -> Column:

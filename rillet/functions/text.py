@@ -15,6 +15,8 @@ from rillet.functions.fields import _col
 
 #: A run of non-word characters: anything but ASCII letters, digits and ``_``.
 NON_WORD = r"[^A-Za-z0-9_]+"
+#: Such a run at the end, tried from its first character only, so a long run is read once.
+LAST_NON_WORD = r"(?<![^A-Za-z0-9_])[^A-Za-z0-9_]++\z"
 
 
 def word_pieces(c: Column | str) -> Column:
@@ -23,7 +25,7 @@ def word_pieces(c: Column | str) -> Column:
     piece after splitting (for example after an explode) gives the tokens.
     """
     line = _col(c)
-    trimmed = F.regexp_replace(line, NON_WORD + r"\z", "")
+    trimmed = F.regexp_replace(line, LAST_NON_WORD, "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, NON_WORD, -1)))

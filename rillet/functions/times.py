@@ -22,9 +22,9 @@ def datetime_parts(c: Column | str, sep: str = " ") -> Column:
     """``[year, month, day, hour, minute, second]`` of ``yyyy-MM-dd<sep>HH:mm:ss``
     text (exactly that shape, ASCII digits), else null."""
     text = _col(c)
-    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + sep + r"[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    pattern = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}" + sep + r"[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
     splitter = "[-:" + ("T" if sep == "T" else " ") + "]"
-    return F.when(text.rlike(pattern), F.split(text, splitter).cast("array<int>"))
+    return F.when(text.rlike(pattern), F.split(text, splitter).try_cast("array<int>"))
 
 
 def resolve_local_datetime(parts: Column | str, smart: bool = True) -> Column:

@@ -2,12 +2,8 @@
 
 Every aggregate here is a partial-then-final aggregation, so a hot key is
 combined inside each task before the shuffle and no group is ever held whole
-in one task. That includes the exact median: when the distinct values per
-group are few enough (measured first), it counts each distinct value and
-ranks them with a bounded window; otherwise a radix selection over an order-preserving
-64-bit key of the value runs up to four rounds, each counting rows per 16-bit
-digit (at most 65,536 counts per group), each narrowing the search to the
-digit that holds the wanted rank.
+in one task. That includes the exact median, which ranks counts of distinct
+values in range partitions.
 """
 
 from __future__ import annotations
@@ -18,11 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.operators.joins import BROADCAST_MAX_ROWS, materialize, measured
-
-_TWO_52 = 4503599627370496  # 2**52
-_SIGN_BIT = -9223372036854775808  # bit 63 of a long
-_INF_BITS = 0x7FF0000000000000
+from rillet.operators.joins import materialize
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
@@ -37,189 +29,49 @@ def mean_of(df: DataFrame, value: str, *, count_name: str = "n_rows",
                   (F.sum(value) / F.count(F.lit(1))).alias(mean_name))
 
 
-def order_key(value: Column) -> Column:
-    """A long whose signed order equals the numeric order of a double.
-
-    It equals the IEEE-754 bit pattern for non-negative values and its
-    negation for negative ones (both zeros map to 0). The exponent and
-    mantissa are recovered with exact power-of-two arithmetic, so the key is
-    exact for every finite, subnormal and infinite value. NaN is not allowed.
-    """
-    a = F.abs(value)
-    is_zero = a == 0.0
-    is_inf = a == F.lit(float("inf"))
-    is_sub = ~is_zero & (a < F.lit(2.0 ** -1022))
-    # Feed each branch only values it can take, so no cast can overflow.
-    an = F.when(is_zero | is_inf | is_sub, F.lit(1.0)).otherwise(a)
-    e0 = F.floor(F.log2(an)).cast("int")
-    e = (e0 - F.when(an < F.pow(F.lit(2.0), e0), 1).otherwise(0)
-         + F.when(an >= F.pow(F.lit(2.0), e0 + 1), 1).otherwise(0))
-    normal_bits = ((e + 1023).cast("long") * F.lit(_TWO_52)
-                   + ((an / F.pow(F.lit(2.0), e) - 1.0) * F.lit(float(_TWO_52))).cast("long"))
-    # 2**1074 is not a double; scale twice by 2**537, exactly.
-    subnormal_bits = (F.when(is_sub, a).otherwise(F.lit(0.0)) * F.lit(2.0 ** 537)
-                      * F.lit(2.0 ** 537)).cast("long")
-    bits = (F.when(is_zero, F.lit(0).cast("long"))
-            .when(is_inf, F.lit(_INF_BITS))
-            .when(is_sub, subnormal_bits)
-            .otherwise(normal_bits))
-    return F.when(value < 0, -bits).otherwise(bits)
-
-
-#: Largest bucket finished by one window sort instead of more radix rounds.
-FINISH_ROWS = 1_000_000
-#: Most distinct values per group ranked by one window partition per group;
-#: beyond it the radix selection runs.
-DISTINCT_BOUND = 500_000
-
-
 def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                  count_name: str = "n_values", median_name: str = "median",
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                  finish_rows: int = FINISH_ROWS,
-                  distinct_bound: int = DISTINCT_BOUND) -> DataFrame:
+                  count_name: str = "n_values", median_name: str = "median") -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count. Nulls and NaN are left out.
 
     Returns one row per group with at least one value: the group columns,
     ``count_name`` and ``median_name``; without groups, always one row (a
-    null median when there is no value). The distinct values per group are
-    estimated first (a HyperLogLog sketch per group). If no group has more
-    than ``distinct_bound`` of them, each distinct value is counted (a
-    partial aggregation, so hot values cost one row per task) and a running
-    sum over each group's sorted distinct values finds the two middle
-    values; the window's partitions are bounded by that check. Otherwise
-    :func:`radix_medians` finds them, with memory bounded whatever the data.
-    """
-    g = list(group_cols)
-    single = not g
-    if single:
-        # A constant group keeps every join below an equi-join.
-        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
-    v = F.col(value)
-    # The projection is written once, so the upstream work is not repeated
-    # by the distinct check and the median pass.
-    kept = materialize(df.where(v.isNotNull() & ~F.isnan(v)).select(*g, value))
-    widest = (kept.groupBy(*g).agg(F.approx_count_distinct(v, 0.02).alias("_d"))
-              .agg(F.max("_d")).first()[0])
-    if widest is not None and widest * 1.1 > distinct_bound:
-        result = radix_medians(kept, value, g, count_name, median_name, max_broadcast_rows,
-                               finish_rows)
-    else:
-        result = _counted_medians(kept, value, g, count_name, median_name)
-    if not single:
-        return result
-    # Without groups there is always one row, with a null median when empty.
-    one = kept.sparkSession.range(1).select(F.lit(0).alias("_all"))
-    return one.join(result, "_all", "left").select(
-        F.coalesce(F.col(count_name), F.lit(0).cast("long")).alias(count_name), median_name)
-
-
-def _counted_medians(kept: DataFrame, value: str, g: list[str], count_name: str,
-                     median_name: str) -> DataFrame:
-    """Medians from the counts of each distinct value per group.
-
-    The count is a hash shuffle spread over every reducer; each group's
-    distinct values are then ranked by a running sum in a window whose
-    partitions hold one row per distinct value of one group.
-    """
-    counted = kept.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    counted = (counted.withColumn("_cum", F.sum("_c").over(running))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*g))))
-    lo_rank = F.floor((F.col("_n") - 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2)
-    before = F.col("_cum") - F.col("_c")
-
-    def holds(rank: Column) -> Column:
-        return (before <= rank) & (rank < F.col("_cum"))
-
-    pair = counted.where(holds(lo_rank) | holds(hi_rank)).groupBy(*g).agg(
-        F.max("_n").alias(count_name),
-        F.max(F.when(holds(lo_rank), F.col(value))).alias("_lo"),
-        F.max(F.when(holds(hi_rank), F.col(value))).alias("_hi"))
-    return pair.select(*g, count_name, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name))
+    null median when there is no value). A null group is a group like others.
 
-
-def radix_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                  count_name: str = "n_values", median_name: str = "median",
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-                  finish_rows: int = FINISH_ROWS) -> DataFrame:
-    """Exact medians by radix selection over the order key (see the module
-    docstring), for groups with too many distinct values to count each one.
-
-    Nulls and NaN are left out. Each round counts rows per 16-bit
-    digit of the order key (at most 65,536 counts per group and wanted
-    rank), after a partial aggregation, so hot values cost nothing extra.
-    Once every bucket holding a wanted rank has at most ``finish_rows``
-    rows, those buckets are ranked with a window whose partitions are
-    bounded by that size; otherwise the rounds continue down to the full key.
+    Each distinct value is counted (a partial aggregation, so hot values cost
+    one row per task) and the counts are range-partitioned in order of group and
+    value. The partitions' sums tell which partition holds a group's middle, and
+    only there are values ranked, so no task ever sorts a whole group.
     """
-    g = list(group_cols)
-    if not g:
-        # A single constant group keeps every join below an equi-join.
-        return radix_medians(df.withColumn("_all", F.lit(0)), value, ["_all"], count_name,
-                             median_name, max_broadcast_rows, finish_rows).drop("_all")
+    names = [f"_g{i}" for i in range(len(group_cols))]
     v = F.col(value)
-    base = materialize(df.where(v.isNotNull() & ~F.isnan(v)).select(
-        *g, v.alias("_v"), order_key(v).bitwiseXOR(F.lit(_SIGN_BIT)).alias("_k")))
-
-    def digit(r: int) -> Column:
-        return F.shiftrightunsigned("_k", 48 - 16 * r).bitwiseAND(F.lit(0xFFFF)).alias("digit")
-
-    def prefix(r: int) -> Column:
-        # The key's top 16 * r bits (none for r = 0).
-        return (F.shiftrightunsigned("_k", 64 - 16 * r) if r else F.lit(0).cast("long")).alias("prefix")
-
-    hist = materialize(base.groupBy(*g, digit(0)).agg(F.count(F.lit(1)).alias("cnt")))
-    counts, n_groups = measured(hist.groupBy(*g).agg(F.sum("cnt").alias("_n")))
-    small = n_groups <= max_broadcast_rows
-
-    def bounded(side: DataFrame) -> DataFrame:
-        return F.broadcast(side) if small else side
-
-    # Two wanted ranks (0-based) per group: the lower and upper middle.
-    targets = counts.select(*g, F.explode(F.array(
-        F.struct(F.lit("lo").alias("tag"), ((F.col("_n") - 1) / 2).cast("long").alias("rank")),
-        F.struct(F.lit("hi").alias("tag"), (F.col("_n") / 2).cast("long").alias("rank")),
-    )).alias("_t"))
-    targets = targets.select(*g, "_t.tag", "_t.rank", F.lit(0).cast("long").alias("prefix"))
-    hist = hist.withColumn("prefix", F.lit(0).cast("long"))
-
-    for r in range(4):
-        if r:
-            wanted = targets.select(*g, "prefix").distinct()
-            cand = base.select(*g, "_k", prefix(r)).join(bounded(wanted), [*g, "prefix"], "left_semi")
-            hist = cand.groupBy(*g, "prefix", digit(r)).agg(F.count(F.lit(1)).alias("cnt"))
-        joined = hist.join(bounded(targets.drop("cnt")), [*g, "prefix"], "inner")
-        w = Window.partitionBy(*g, "tag").orderBy("digit")
-        joined = joined.withColumn("_cum", F.sum("cnt").over(w))
-        chosen = joined.where((F.col("_cum") - F.col("cnt") <= F.col("rank"))
-                              & (F.col("rank") < F.col("_cum")))
-        targets = materialize(chosen.select(
-            *g, "tag", (F.col("rank") - (F.col("_cum") - F.col("cnt"))).alias("rank"),
-            F.shiftleft("prefix", 16).bitwiseOR(F.col("digit")).alias("prefix"), "cnt"))
-        if r == 3:
-            picked = base.join(bounded(targets.select(*g, "tag", F.col("prefix").alias("_k"))),
-                               [*g, "_k"]).groupBy(*g, "tag").agg(F.first("_v").alias("_v"))
-            break
-        largest = targets.agg(F.max("cnt")).first()[0] or 0
-        if largest <= finish_rows:
-            # Rank inside the wanted buckets; each window partition is one
-            # (group, rank) bucket of at most finish_rows rows.
-            cand = base.select(*g, "_v", "_k", prefix(r + 1)).join(
-                bounded(targets.select(*g, "tag", "rank", "prefix")), [*g, "prefix"])
-            order = Window.partitionBy(*g, "tag").orderBy("_k")
-            picked = (cand.withColumn("_pos", F.row_number().over(order) - 1)
-                      .where(F.col("_pos") == F.col("rank")).select(*g, "tag", "_v"))
-            break
-
-    pair = picked.groupBy(*g).agg(
-        F.max(F.when(F.col("tag") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("tag") == "hi", F.col("_v"))).alias("_hi"))
-    return counts.join(pair, g, "inner").select(
-        *g, F.col("_n").alias(count_name),
-        ((F.col("_lo") + F.col("_hi")) / 2.0).alias(median_name))
+    counted = (df.where(v.isNotNull() & ~F.isnan(v))
+               .groupBy(F.struct(F.lit(0), *[F.col(c).alias(n) for c, n in zip(group_cols, names)]).alias("_g"),
+                        v.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    ranged = materialize(counted.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id()))
+
+    # One row per group and partition that holds some of it.
+    parts = ranged.groupBy("_g", "_part").agg(F.sum("_c").alias("_size"))
+    group = Window.partitionBy("_g")
+    parts = (parts.withColumn("_n", F.sum("_size").over(group))
+             .withColumn("_before", F.sum("_size").over(group.orderBy("_part")) - F.col("_size")))
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+
+    def holds(rank: Column, before: str, size: str) -> Column:
+        return (F.col(before) <= rank) & (rank < F.col(before) + F.col(size))
+
+    middle = parts.where(holds(low, "_before", "_size") | holds(high, "_before", "_size"))
+    ranked = ranged.join(middle, ["_g", "_part"]).withColumn(
+        "_start", F.col("_before") + F.sum("_c").over(Window.partitionBy("_g", "_part").orderBy("_v")) - F.col("_c"))
+    pair = ranked.groupBy("_g").agg(
+        F.max("_n").alias("_n"), F.max(F.when(holds(low, "_start", "_c"), F.col("_v"))).alias("_lo"),
+        F.max(F.when(holds(high, "_start", "_c"), F.col("_v"))).alias("_hi"))
+    # Halving first keeps the mean of two very large values finite.
+    median = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") * 1.0).otherwise(F.col("_lo") / 2.0 + F.col("_hi") / 2.0)
+    if not group_cols:
+        return pair.agg(F.coalesce(F.max("_n"), F.lit(0)).alias(count_name), F.max(median).alias(median_name))
+    return pair.select(*[F.col("_g")[n].alias(c) for c, n in zip(group_cols, names)],
+                       F.col("_n").alias(count_name), median.alias(median_name))
 
 
 def approx_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),

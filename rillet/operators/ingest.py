@@ -17,12 +17,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import (datetime_parts, field, java_trim, parse_double, parse_int,
                               resolve_local_datetime, split_fields)
-from rillet.operators.joins import BROADCAST_MAX_ROWS, measured
 from rillet.sources.lines import spread_rows
 
 
@@ -37,22 +36,15 @@ class Ingested(NamedTuple):
 # First line of each file
 
 
-def mark_first_lines(lines: DataFrame, max_broadcast_files: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def mark_first_lines(lines: DataFrame) -> DataFrame:
     """Add ``_first``: true for the line with the smallest ``line_no`` of its file.
 
-    The per-file minimum is a partial aggregate (one row per file). When the
-    number of files is within the broadcast bound it is joined back by
-    broadcast and the line table is never shuffled; otherwise a window over
-    ``source_file`` shuffles the lines once.
+    The per-file minimum is a partial aggregate (one row per file), joined back
+    to the lines; a file with very many lines is split by adaptive execution.
     """
-    firsts, n_files = measured(lines.groupBy("source_file").agg(F.min("line_no").alias("_first_no")))
-    if n_files <= max_broadcast_files:
-        marked = lines.join(F.broadcast(firsts), "source_file", "left")
-        first_no = F.col("_first_no")
-    else:
-        marked, first_no = lines, F.min("line_no").over(Window.partitionBy("source_file"))
-    return marked.withColumn("_first", F.coalesce(F.col("line_no") == first_no, F.lit(False))).drop(
-        "_first_no")
+    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("_first_no"))
+    return lines.join(firsts, "source_file", "left").withColumn(
+        "_first", F.coalesce(F.col("line_no") == F.col("_first_no"), F.lit(False))).drop("_first_no")
 
 
 def drop_first_lines(lines: DataFrame) -> DataFrame:

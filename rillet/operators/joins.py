@@ -1,25 +1,11 @@
-"""Joins whose strategy is chosen from a measured size.
-
-A side is broadcast only after its row count has been measured and found
-below a bound; otherwise the join stays a shuffle join, which adaptive query
-execution may still split for skewed keys. The measured side is cached while
-it is counted, so the count and the join read the same rows and the side is
-computed once.
-"""
+"""Intermediate tables that are written once and read several times."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rillet.session import scratch_path
 
-#: Largest row count broadcast to every task: a few narrow columns, so tens
-#: of megabytes at most.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
@@ -31,25 +17,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def measured(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cache ``df``, count it and return both: one job.
-
-    Used for small sides whose size decides a join strategy. Cached blocks
-    lost with an executor are recomputed from the lineage.
-    """
-    df = df.persist()
-    return df, df.count()
-
-
-def join_bounded(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str,
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``left`` with ``right``, broadcasting ``right`` if it is small.
-
-    ``right`` is materialized and counted first; it is broadcast when it has
-    at most ``max_rows`` rows, and joined by shuffle otherwise.
-    """
-    right, n = measured(right)
-    side = F.broadcast(right) if n <= max_rows else right
-    return left.join(side, on, how)

@@ -17,10 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import materialize, measured
-
-#: Largest input numbered by one window in one task.
-SINGLE_TASK_ROWS = 1_000_000
+from rillet.operators.joins import materialize
 
 
 def top_n(df: DataFrame, n: int, order: Sequence[Column], position: str = "position") -> DataFrame:
@@ -34,36 +31,22 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column], position: str = "posit
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], position: str = "position",
-                   partitions: int | None = None,
-                   single_task_rows: int | None = None) -> DataFrame:
+def with_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Every row of ``df`` with its 1-based place in ``order`` (a total order).
 
-    The input is counted first; up to :data:`SINGLE_TASK_ROWS` rows are
-    numbered by one window. Larger inputs are range-partitioned: the range
-    partitioner samples the sort key, so partitions are balanced even when a
-    leading key is hot (the order is total, so every key tuple is distinct),
-    and the numbered rows are materialized once, so the partition sizes and
-    the rows they number come from the same run.
+    The range partitioner samples the sort key, so partitions are balanced even
+    when a leading key is hot (the order is total, so every key tuple is
+    distinct). The sorted rows are written once, so the partition sizes and the
+    rows they number come from the same run.
     """
-    spark = df.sparkSession
-    df, n = measured(df)
-    if n <= (SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
-        # Small enough for one task: a single window over a measured size.
-        number = F.row_number().over(Window.orderBy(*order)).cast("long")
-        return df.select(number.alias(position), *df.columns)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
-    ranged = materialize(ranged)
+    ranged = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"),
                                         F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so this window and the broadcast stay small.
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
     numbered = ranged.join(F.broadcast(sizes), "_part")
-    pos = (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias(position)
-    cols = [c for c in df.columns]
-    return numbered.select(pos, *cols)
+    place = (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias(position)
+    return numbered.select(place, *df.columns)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import email_is_valid
-from rillet.operators.joins import join_bounded
 
 
 def _text_or_null(c: str):
@@ -52,7 +51,7 @@ def score_averages(scores: DataFrame, *keys: str) -> DataFrame:
 def stem_scores(scores: DataFrame, subjects: DataFrame) -> DataFrame:
     """Score records whose subject is listed as STEM (exact match)."""
     stem = subjects.where(F.col("is_stem")).select("subject").distinct()
-    return join_bounded(scores, stem, ["subject"], "inner")
+    return scores.join(stem, "subject")
 
 
 def first_by(df: DataFrame, order: str, n: int) -> DataFrame:

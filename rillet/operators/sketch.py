@@ -21,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import BROADCAST_MAX_ROWS
+#: Most cells broadcast to every task; they are three numbers each.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def dimensions(epsilon: float, delta: float) -> tuple[int, int]:

@@ -86,10 +86,8 @@ def sum_by_type(spark: SparkSession, folder: str) -> DataFrame:
         F.col("age").alias("employee_age_sum"), F.col("salary").alias("employee_salary_sum"))
     dogs = read_table(spark, folder, "dogs").select(
         F.col("age").alias("dog_age_sum"), F.col("has_current_shots").alias("any_dog_has_shots"))
-    # Both sides are single-row aggregates joined on a constant key.
-    left = employees.groupBy(F.lit(0).alias("_one")).agg(*typed_sums(employees))
-    right = dogs.groupBy(F.lit(0).alias("_one")).agg(*typed_sums(dogs))
-    return left.join(right, "_one").drop("_one")
+    records = employees.unionByName(dogs, allowMissingColumns=True)
+    return records.agg(*typed_sums(records))
 
 
 def healthy_dogs(spark: SparkSession, folder: str) -> DataFrame:

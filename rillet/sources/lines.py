@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import join_bounded, materialize
+from rillet.operators.joins import materialize
 
 LINE_COLUMNS = ["line_id", "source_file", "line_no", "line"]
 
@@ -52,7 +52,7 @@ def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     Large files are split across tasks. Each split's rows are contiguous in
     its task, so a split-local row index plus the number of lines in the
     file's earlier splits gives the line number. The per-split counts hold
-    one row per split and are joined back with a size-checked broadcast.
+    one row per split and are joined back.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = (spark.read.text(paths)
@@ -66,8 +66,8 @@ def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = join_bounded(raw, splits.select("source_file", "block_start", "before", "first_row"),
-                            ["source_file", "block_start"], "inner")
+    numbered = raw.join(splits.select("source_file", "block_start", "before", "first_row"),
+                        ["source_file", "block_start"])
     return numbered.select(
         F.col("row_id").alias("line_id"),
         "source_file",
@@ -78,12 +78,10 @@ def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
 def lines_of_files(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     """Lines of the listed files of a line table; absent names add no rows.
 
-    A name listed twice is read once. The list is turned into a small
-    DataFrame and semi-joined, so it may be as long as needed.
+    A name listed twice is read once. The list is a filter on the scan, which
+    skips row groups that hold none of the files.
     """
-    spark = lines.sparkSession
-    wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "source_file string")
-    return join_bounded(lines, wanted, ["source_file"], "left_semi")
+    return lines.where(F.col("source_file").isin(list(dict.fromkeys(names))))
 
 
 def read_text_optional(spark: SparkSession, paths: Iterable[str]) -> DataFrame:

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.aggregates import (approx_medians, exact_medians, mean_of, radix_medians,
-                                         typed_sums)
-from rillet.operators.ingest import ingest_card, ingest_retail, ingest_taxi, mark_first_lines
+from rillet.operators.aggregates import (approx_medians, exact_medians, mean_of, typed_sums)
+from rillet.operators.ingest import (ingest_card, ingest_retail, ingest_retail_clean, ingest_taxi,
+                                     mark_first_lines)
 from rillet.operators.ordering import top_n, with_positions
 from rillet.operators.sketch import build_sketch, dimensions, estimate, merge_sketches
 from rillet.operators.transactions import above, month_year_keys, total_above
@@ -144,35 +144,56 @@ def test_taxi_variants(spark):
                    10: "bad_datetime", 11: "too_few_fields", 12: "bad_number"}
 
 
-@pytest.mark.parametrize("method", ["counts", "radix-window", "radix-full"])
-def test_exact_median_matches_numpy_with_hot_values(spark, method):
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_exact_median_matches_numpy_with_hot_values(spark, partitions):
     rng = np.random.default_rng(3)
     g = rng.integers(0, 4, 5001)
     x = np.round(rng.normal(10, 50, 5001), 2)
     x[:1700] = 12.5               # one value holds a third of the rows
     x[10], x[11], x[12] = np.inf, -np.inf, np.nan
-    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(g, x)], "g int, x double")
-    median = {"counts": exact_medians,
-              "radix-window": radix_medians,
-              "radix-full": lambda *a: radix_medians(*a, finish_rows=0)}[method]
-    got = {r.g: (r.n_values, r.median) for r in median(df, "x", ["g"]).collect()}
+    rows = [(int(a) if a else None, float(b)) for a, b in zip(g, x)]   # group 0 is null
+    df = spark.createDataFrame(rows, "g int, x double")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.g or 0: (r.n_values, r.median) for r in exact_medians(df, "x", ["g"]).collect()}
+        whole = exact_medians(df, "x").first()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
     for key in range(4):
         vals = x[(g == key) & ~np.isnan(x)]
         assert got[key][0] == len(vals) and got[key][1] == pytest.approx(np.median(vals))
-    whole = median(df, "x").first()
     assert whole.n_values == 5000 and whole.median == np.median(x[~np.isnan(x)])
 
 
+def test_exact_median_of_very_large_values(spark):
+    df = spark.createDataFrame([("one", 1.2e308), ("two", 1.2e308), ("two", 1.4e308)], "g string, x double")
+    got = {r.g: r.median for r in exact_medians(df, "x", ["g"]).collect()}
+    assert got["one"] == 1.2e308 and got["two"] == pytest.approx(1.3e308)
+
+
+def test_first_lines_and_positions_follow_a_changed_table(spark, tmp):
+    def write(files):
+        rows = [(i * 10 + n, f"f{i}", n, f"CS{n},11-Jun-15,{n}") for i in range(files) for n in (1, 2, 3)]
+        spark.createDataFrame(rows, "line_id long, source_file string, line_no int, line string").write.mode("overwrite").parquet(tmp + "/t")
+
+    def read():
+        spark.catalog.refreshByPath(tmp + "/t")
+        lines = spark.read.parquet(tmp + "/t")
+        return ingest_retail_clean(lines).accepted.count(), with_positions(lines, [F.col("line_id")]).count()
+
+    write(4)
+    assert read() == (8, 12)
+    write(2)
+    assert read() == (4, 6)
+
+
 def test_exact_median_of_even_count_and_of_nothing(spark):
     df = spark.createDataFrame([(1.0,), (4.0,), (2.0,), (10.0,)], "x double")
     assert exact_medians(df, "x").first().median == 3.0
     assert tuple(exact_medians(df.where("x > 100"), "x").first()) == (0, None)
-    assert radix_medians(df, "x").first().median == 3.0
-
-
-def test_exact_median_switches_to_radix_beyond_the_distinct_bound(spark):
-    df = spark.range(1001).select((F.col("id") * 0.5).alias("x"))
-    assert exact_medians(df, "x", distinct_bound=10).first().median == 250.0
 
 
 def test_approx_median_rank_error(spark):
@@ -184,14 +205,12 @@ def test_approx_median_rank_error(spark):
     assert r.n_values == 20000 and abs(rank - 10000) <= 0.01 * 20000 and r.approx_median in set(x)
 
 
-@pytest.mark.parametrize("single_task_rows", [None, 0])
-def test_positions_match_a_sorted_list(spark, single_task_rows):
+def test_positions_match_a_sorted_list(spark):
     rng = random.Random(11)
     rows = [(i, rng.choice(["b", "a", "c", None]), rng.choice([1, 2, None])) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, name string, age int")
     order = [F.col("name").asc_nulls_last(), F.col("age").asc_nulls_last(), F.col("id")]
-    got = [(r.position, r.id) for r in with_positions(df, order, partitions=5,
-                                                                  single_task_rows=single_task_rows).collect()]
+    got = [(r.position, r.id) for r in with_positions(df, order).collect()]
     key = lambda r: (r[1] is None, r[1] or "", r[2] is None, r[2] or 0, r[0])
     want = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=key))]
     assert sorted(got) == want
