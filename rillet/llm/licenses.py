@@ -39,7 +39,7 @@ SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """The words of a text in small letters, without copyright lines and with one spelling each."""
-    lines = F.regexp_replace(text, r"(?im)^[\x20\t*#/;-]*+(?:copyright|\(c\)|©)(?:[\x20\t]|\(c\)|©|[0-9<\[{])[^\n]*+$", " ")
+    lines = F.regexp_replace(text, r"(?im)^[\x20\t*#/;-]*+(?:copyright|\(c\)|©)(?:[\x20\t]|\(c\)|©|[0-9<\[{])[^\n]*+", " ")
     plain = F.trim(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]++", " "))
     any_spelling = "|".join(sorted(SPELLINGS, key=len, reverse=True))
     odd = F.concat(F.lit(" "), F.regexp_replace(plain, " ", "  "), F.lit(" "))
