@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from rillet.llm import words
-from rillet.llm.components import saved
 
 #: A span of this many words that stands earlier is removed.
 WINDOW = 20
@@ -116,6 +115,11 @@ def _spans(shared: DataFrame) -> DataFrame:
     return shared.mapInArrow(find, f"h1 long, h2 long, doc_id {kind}, start int, size int")
 
 
+def _identified(documents: DataFrame) -> DataFrame:
+    """The texts as every join reads them, so that one plan shuffles them once."""
+    return documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Word spans that stand earlier: one row per document with ``spans``, a list of start and size.
 
@@ -123,7 +127,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     with such a span are listed. Null texts have no words and rows without a doc_id are
     left out; rows that repeat an id and its text count as one.
     """
-    known = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    known = _identified(documents)
     nodes = _nodes(known)
     repeated = nodes.groupBy("node").agg(
         F.count("*").alias("times"), F.min("before").alias("b0"), F.max("before").alias("b1"),
@@ -131,7 +135,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     repeated = repeated.select("node", F.expr("b0 = b1 AND b0 <> 0").alias("into"), F.expr("a0 = a1 AND a0 <> 0").alias("out"))
     placed = nodes.select("node", "doc_id", "place").join(repeated, "node")
     listed = placed.groupBy("doc_id").agg(F.collect_list(F.struct("place", "into", "out")).alias("nodes"))
-    spans = saved(_spans(known.join(listed, "doc_id")))
+    spans = _spans(known.join(listed, "doc_id"))
     first = spans.groupBy("h1", "h2").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("first")).where("times > 1")
     later = spans.join(first, ["h1", "h2"]).where(F.struct("doc_id", "start") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
@@ -157,8 +161,10 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def without_repeated_spans(documents: DataFrame) -> DataFrame:
     """Every document's n_words, n_removed and ``kept``, the words that are left joined by a blank."""
-    texts = documents.select("doc_id", "text").join(repeated_spans(documents), "doc_id", "left")
-    return texts.select("doc_id", _cut("text", "spans").alias("c")).select("doc_id", "c.*")
+    spans = repeated_spans(documents)
+    texts = _identified(documents).join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    nameless = documents.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
+    return texts.union(nameless).select("doc_id", _cut("text", "spans").alias("c")).select("doc_id", "c.*")
 
 
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
