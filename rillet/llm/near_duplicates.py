@@ -29,48 +29,66 @@ BANDS, BAND_ROWS = 48, 8
 PLANES, PLANE_WORDS = 4, BANDS * BAND_ROWS // 64
 #: A pair of similarity 0.8 differs in 72 of 384 coordinates' bits on average, in over 100 once in 8,000.
 DIFFERENT = 100
+#: Darts of so many texts are thrown together, few enough to stay in a core's cache.
+TEXTS_AT_ONCE = 32
+#: Chances of at most 0, 1, 2 ... darts where one is expected.
+_DARTS = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
 
 
 def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n: int, k: int) -> np.ndarray:
     """Signatures of ``n`` weighted sets, each of ``k`` coordinates, as an (n, k) array.
 
-    ``text``, ``element`` and ``weight`` list the sets' elements; a set may hold an
-    element once. Sets without elements get zeros.
+    ``text``, ``element`` and ``weight`` list the sets' elements, ordered by text; a set
+    may hold an element once. Sets without elements get zeros.
     """
-    signature = np.zeros(n * k, np.uint64)
+    signature = np.zeros((n, k), np.uint64)
+    first = np.searchsorted(text, np.arange(n + 1))
+    for a in range(0, n, TEXTS_AT_ONCE):
+        b = min(a + TEXTS_AT_ONCE, n)
+        own = slice(first[a], first[b])
+        signature[a:b] = _thrown(text[own] - a, element[own], weight[own], b - a, k)
+    return signature
+
+
+def _thrown(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n: int, k: int) -> np.ndarray:
+    """Signatures of a few sets. A region gets one dart on average in each unit of rank."""
+    signature, earliest = np.zeros(n * k, np.uint64), np.full(n * k, np.inf)
     mass = np.bincount(text, weight, n)
-    darts = np.full(n, k * np.log(k) + 2 * k)
     cells = np.ceil(weight).astype(np.int64)
-    cell = np.arange(cells.sum()) - np.repeat(np.cumsum(cells) - cells, cells)
+    cell = _counted(cells)
     owner = np.repeat(text, cells)
     width = np.minimum(np.repeat(weight, cells) - cell, 1)
-    start = words.mixed(np.repeat(element, cells) + cell.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    todo = mass > 0
+    region = words.mixed(np.repeat(element, cells) + cell.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    todo, low, darts = mass > 0, np.zeros(n, np.int64), k * np.log(k) + k
     while todo.any():
-        use = todo[owner]
-        key, of, room = start[use], owner[use], width[use]
-        rank, limit = np.zeros(len(key)), darts / np.maximum(mass, 1e-300)
-        slots, ranks, names = [], [], []
-        while len(key):
-            key = words.mixed(key + np.uint64(0x9E3779B97F4A7C15))
-            rank = rank - np.log(((key >> np.uint64(11)).astype(np.float64) + 1) * 2.0 ** -53)
-            near = rank < limit[of]
-            key, of, room, rank = key[near], of[near], room[near], rank[near]
-            name = words.mixed(key ^ np.uint64(0xA0761D6478BD642F))
-            inside = (words.mixed(name) >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 < room
-            slots.append((of * k + (name % np.uint64(k)).astype(np.int64))[inside])
-            ranks.append(rank[inside])
-            names.append(name[inside])
-        slot, rank, name = np.concatenate(slots), np.concatenate(ranks), np.concatenate(names)
-        earliest = np.full(n * k, np.inf)
+        high = np.maximum(np.ceil(darts / np.maximum(mass, 1e-300)), low + 1).astype(np.int64)
+        use = np.flatnonzero(todo[owner])
+        units = (high - low)[owner[use]]
+        of = np.repeat(use, units)
+        unit = _counted(units) + low[owner[of]]
+        key = words.mixed(region[of] + unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        hits = np.searchsorted(_DARTS, (key >> np.uint64(11)).astype(np.float64) * 2.0 ** -53, "right")
+        of, unit = np.repeat(of, hits), np.repeat(unit, hits)
+        key = words.mixed(np.repeat(key, hits) + (_counted(hits) + 1).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+        rank = unit + (key >> np.uint64(11)).astype(np.float64) * 2.0 ** -53
+        name = words.mixed(key ^ np.uint64(0xA0761D6478BD642F))
+        if (width < 1).any():
+            inside = (words.mixed(name) >> np.uint64(11)).astype(np.float64) * 2.0 ** -53 < width[of]
+            of, rank, name = of[inside], rank[inside], name[inside]
+        slot = owner[of] * k + ((name >> np.uint64(32)) * np.uint64(k) >> np.uint64(32)).astype(np.int64)
         np.minimum.at(earliest, slot, rank)
-        first = rank == earliest[slot]
+        first = np.flatnonzero(rank == earliest[slot])
         signature[slot[first]] = name[first]
         todo &= np.isinf(earliest).reshape(n, k).any(1)
-        darts[todo] *= 2
+        low, darts = high, darts + k
     return signature.reshape(n, k)
 
 
+def _counted(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... up to each size, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word runs of each text: (text, hash, times); a shorter text is one run."""
     split = words.split(texts)
