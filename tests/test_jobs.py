@@ -105,6 +105,16 @@ def test_taxi_job_matches_the_operators(spark, tmp):
     assert direct == 2
 
 
+def test_taxi_summary_alone_makes_no_copy_of_the_input(spark, tmp, monkeypatch):
+    src, out = os.path.join(tmp, "in"), os.path.join(tmp, "out")
+    # A made-up trip line and a broken copy of it.
+    good = "2,2023-01-01 00:26:10,2023-01-01 00:37:11,N,1,166,143,1,2.58,14.9,1,0.5,4.03,0,,1,24.18,1,1,2.75"
+    write_files(src, {"t.csv": [good, good[:40]], "u.csv": [good]})
+    monkeypatch.delattr(taxi, "read_line_table")
+    taxi.run_taxi_summary(spark, src, out)
+    assert [(r.pu_location_id, r.n_trips) for r in spark.read.parquet(out).collect()] == [(166, 2)]
+
+
 def test_card_jobs_on_a_topic_folder(spark, tmp):
     topic, out = os.path.join(tmp, "topic"), os.path.join(tmp, "out")
     rows = [("t", 0, 0, "1", "1,GOLD,10,x1,e,2024-01-01T10:15:00", None),
