@@ -1,9 +1,10 @@
 """Find passages of benchmark items in training texts, also edited ones.
 
-Runs of three words of an item that are rare in the corpus serve as seeds. Where a
-training text holds a seed, the words around it are aligned with the item's words
-by the Smith-Waterman recurrence, so inserted, dropped and changed words only lower
-the score. Case, punctuation and layout don't count.
+Every run of three words of an item serves as a seed. Where a training text holds a
+seed, the words around it are aligned with the item's words by the Smith-Waterman
+recurrence, so inserted, dropped and changed words only lower the score. Case,
+punctuation and layout don't count. A copy edited so densely that no three words of
+the item are left in a row has no seed and is not found.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from rillet.llm import words
 
 SEED_WORDS = 3
-#: Share of an item's runs that serve as seeds, rarest first.
-SEED_SHARE = 0.5
 #: Alignment score from which a text holds an item; 1 is a perfect copy of the whole item.
 LEAKED = 0.5
 MATCH, MISMATCH, GAP = 2, -1, 1
 #: Characters of benchmark items held against the corpus at once.
 ITEMS_AT_ONCE = 16_000_000
+#: Pairs of a seed in a text and the same seed in an item handled at once.
+PAIRS_AT_ONCE = 1 << 20
 #: Alignments computed side by side.
 ALIGNED_AT_ONCE = 2048
 
@@ -62,28 +63,21 @@ class BenchmarkItems:
             self._bits[(self.grams >> np.uint64(44)).astype(np.int64)] = True
         return self._bits
 
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep the rarest runs of each item as seeds; ``counts``: how often each entry occurs in the corpus."""
-        often = np.array([counts.get(i, 0) for i in np.searchsorted(self.grams, self.grams)], np.int64)
-        order = np.lexsort((self.at, often, self.item))
-        item = self.item[order]
-        size = np.bincount(item, minlength=len(self.ids))
-        place = np.arange(len(item)) - (np.cumsum(size) - size)[item]
-        seeds = np.sort(order[place < np.ceil(size * SEED_SHARE)[item]])
-        self.grams, self.item, self.at = self.grams[seeds], self.item[seeds], self.at[seeds]
-        self.__dict__.pop("_bits", None)
-
     def leaks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Items that the texts hold: (text, item, score), the best score for each pair."""
         split, hashes, at, entry = self.find(texts)
         copies = np.searchsorted(self.grams, self.grams[entry], "right") - entry
-        entry = np.repeat(entry, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-        at = np.repeat(at, copies)
-        text, item = split.text_of()[at], self.item[entry]
-        size = np.diff(self.first)[item]
-        half = np.maximum(size // 2, 1)
-        start = (at - self.at[entry]) // half * half  # nearby seeds of one passage share a window
-        found = np.unique(np.stack([text, item, start]), axis=1) if len(at) else np.zeros((3, 0), np.int64)
+        before = np.cumsum(copies) - copies
+        found = [np.zeros((3, 0), np.int64)]
+        for i in range(0, int(copies.sum()), PAIRS_AT_ONCE):
+            pair = np.arange(i, min(i + PAIRS_AT_ONCE, copies.sum()))
+            hit = np.searchsorted(before, pair, "right") - 1
+            seed = entry[hit] + pair - before[hit]
+            item = self.item[seed]
+            half = np.maximum(np.diff(self.first)[item] // 2, 1)
+            start = (at[hit] - self.at[seed]) // half * half  # nearby seeds of one passage share a window
+            found.append(np.unique(np.stack([split.text_of()[at[hit]], item, start]), axis=1))
+        found = np.unique(np.concatenate(found, axis=1), axis=1) if len(found) > 1 else found[0]
         order = np.argsort(np.diff(self.first)[found[1]], kind="stable")
         text, item, start = found[:, order]
         scores = [self._aligned(split, hashes, text[i:i + ALIGNED_AT_ONCE], item[i:i + ALIGNED_AT_ONCE],
@@ -98,10 +92,14 @@ class BenchmarkItems:
         return text[best], item[best], score[best]
 
     def _aligned(self, split: words.Words, hashes: np.ndarray, text, item, start) -> np.ndarray:
-        """Smith-Waterman score of each item with two item lengths of words, as a share of the best possible."""
+        """Smith-Waterman score of each item with the words around ``start``, as a share of the best possible.
+
+        A copy that scores :data:`LEAKED` has at most one inserted word for each of the item's,
+        so one item length before ``start`` and two and a half after it hold all of it.
+        """
         size = np.diff(self.first)[item]
-        rows, columns = int(size.max()), int(2.5 * size.max()) + 2
-        place = start[:, None] - (size // 2)[:, None] + np.arange(columns)
+        rows, columns = int(size.max()), int(3.5 * size.max()) + 2
+        place = start[:, None] - size[:, None] + np.arange(columns)
         inside = (place >= split.first[text][:, None]) & (place < split.first[text + 1][:, None])
         there = np.where(inside, hashes[np.clip(place, 0, len(hashes) - 1)], np.uint64(0))
         slope = GAP * np.arange(columns + 1, dtype=np.int32)
@@ -129,21 +127,6 @@ def _item_blocks(benchmark: DataFrame) -> list[BenchmarkItems]:
     return built
 
 
-def _corpus_counts(documents: DataFrame, items: BenchmarkItems) -> dict[int, int]:
-    """How often each of the items' runs occurs in all texts; at most one row for each run comes back."""
-    def count(batches):
-        total: dict[int, int] = {}
-        for batch in batches:
-            for block in words.blocks(batch):
-                entry, times = np.unique(items.find(block.column("text"))[3], return_counts=True)
-                for e, n in zip(entry.tolist(), times.tolist()):
-                    total[e] = total.get(e, 0) + n
-        yield pa.record_batch({"entry": pa.array(list(total), pa.int64()), "times": pa.array(list(total.values()), pa.int64())})
-
-    counted = documents.select(F.lower("text").alias("text")).mapInArrow(count, "entry long, times long")
-    return {r.entry: r.times for r in counted.groupBy("entry").agg(F.sum("times").alias("times")).collect()}
-
-
 def _listing(items: BenchmarkItems, item_type: str) -> Callable[[Column], Column]:
     @F.arrow_udf(f"array<struct<item_id: {item_type}, score: double>>")
     def found(texts: pa.Array) -> pa.Array:
@@ -158,28 +141,24 @@ def _listing(items: BenchmarkItems, item_type: str) -> Callable[[Column], Column
     return found
 
 
-def leak_finder(documents: DataFrame, benchmark: DataFrame) -> Callable[[str], Column]:
+def leak_finder(benchmark: DataFrame) -> Callable[[str], Column]:
     """A column function that lists the benchmark items a text holds, as (item_id, score).
 
-    ``documents`` gives the corpus in which seeds are rare. Items without a text or
-    with fewer than three words are never found; a null or empty text holds none.
-    An item that occurs twice in the benchmark is listed twice.
+    Items without a text or with fewer than three words are never found; a null or
+    empty text holds none. An item that occurs twice in the benchmark is listed twice.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    parts = []
-    for items in _item_blocks(benchmark):
-        items.keep_rarest(_corpus_counts(documents, items))
-        parts.append(_listing(items, item_type))
+    parts = [_listing(items, item_type) for items in _item_blocks(benchmark)]
     return lambda text: reduce(F.concat, [part(F.lower(text)) for part in parts])
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item."""
-    return documents.where(F.size(leak_finder(documents, benchmark)("text")) == 0)
+    return documents.where(F.size(leak_finder(benchmark)("text")) == 0)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item: doc_id, item_id and alignment score."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    find = leak_finder(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    find = leak_finder(spark.read.parquet(f"{folder}/benchmark.parquet"))
     return documents.select("doc_id", F.explode(find("text")).alias("leak")).select("doc_id", "leak.item_id", "leak.score")
