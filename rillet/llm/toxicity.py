@@ -1,7 +1,7 @@
 """Toxicity of a text by its nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that the labels depend on. The nearest
-examples by exact cosine come from an inverted index whose postings are grouped in
+Texts are TF-IDF vectors over all words of the examples, each word weighted by how
+much the labels depend on it. The nearest examples by exact cosine come from an inverted index whose postings are grouped in
 blocks of examples: the largest weight of a word in a block bounds every score there,
 so blocks that can't reach the nearest examples found so far are never opened. Votes
 weighted by closeness, calibrated on the examples themselves, give the score.
@@ -24,8 +24,6 @@ SAMPLE_ROWS, SAMPLE_CHARS = 3000, 30_000
 NEIGHBOURS = 15
 #: Examples in a block of the index.
 BLOCK = 64
-#: Log-likelihood ratio with the label from which a word counts.
-DEPENDENCE = 30.0
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,6 +38,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[at], term[at], np.diff(np.append(at, len(text)))
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start up to its end, and which range each belongs to."""
+    size = end - start
+    of = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(of)) + (start - np.cumsum(size) + size)[of], of
+
+
 def _dependence(with_term: np.ndarray, of_class: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each term with the classes; ``with_term``: texts with it by class."""
     table = np.stack([with_term, of_class - with_term])
@@ -52,13 +57,15 @@ class ExampleIndex:
     """Postings of the examples, by term and then by example, with their blocks' bounds."""
 
     terms: words.HashIndex
-    idf: np.ndarray
+    idf: np.ndarray  # times the term's dependence
     ids: pa.Array
     labels: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    block_start: np.ndarray  # (terms, blocks + 1): where a term's postings of a block begin
-    block_most: np.ndarray  # (terms, blocks)
+    cell_first: np.ndarray  # where each term's cells begin; a cell is a block that holds the term
+    cell_block: np.ndarray
+    cell_start: np.ndarray  # where each cell's postings begin
+    cell_most: np.ndarray  # largest weight in each cell
     prior: float = 0.0
     calibration: tuple[float, float] = (1.0, 0.0)
 
@@ -73,19 +80,23 @@ class ExampleIndex:
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their exact cosines, nearest first; ties go to the earlier example."""
-        bound = weight @ self.block_most[term]
-        order = np.argsort(-bound, kind="stable")
+        cell, of = _ranges(self.cell_first[term], self.cell_first[term + 1])
+        most = np.bincount(self.cell_block[cell], weight[of] * self.cell_most[cell], len(self.labels) // BLOCK + 1)
+        order = np.argsort(-most, kind="stable")
+        bound, rank = most[order], np.argsort(order)[self.cell_block[cell]]
+        by_rank = np.argsort(rank, kind="stable")
+        cell, of, rank = cell[by_rank], of[by_rank], rank[by_rank]
         found, cosine = np.zeros(0, np.int64), np.zeros(0)
         step = 8
         for i in range(0, len(order), step):
-            if bound[order[i]] <= 0 or len(cosine) == NEIGHBOURS and bound[order[i]] < cosine[-1] - 1e-12:
+            if bound[i] <= 0 or len(cosine) == NEIGHBOURS and bound[i] < cosine[-1] - 1e-12:
                 break
-            start = self.block_start[term][:, order[i:i + step]].ravel()
-            size = self.block_start[term][:, order[i:i + step] + 1].ravel() - start
-            entry = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-            example, of = np.unique(self.example[entry], return_inverse=True)
-            score = np.bincount(of, self.weight[entry] * np.repeat(np.repeat(weight, len(order[i:i + step])), size))
-            found, cosine = np.append(found, example[example != skip]), np.append(cosine, score[example != skip])
+            opened = slice(*np.searchsorted(rank, [i, i + step]))
+            entry, at = _ranges(self.cell_start[cell[opened]], self.cell_start[cell[opened] + 1])
+            total = np.bincount(self.example[entry], self.weight[entry] * weight[of[opened]][at])
+            example = np.flatnonzero(total)
+            example = example[example != skip]
+            found, cosine = np.append(found, example), np.append(cosine, total[example])
             best = np.lexsort((found, -cosine))[:NEIGHBOURS]
             found, cosine = found[best], cosine[best]
         return found, cosine
@@ -110,10 +121,11 @@ def build_index(examples: DataFrame) -> ExampleIndex:
     text, term, times = _terms(sample["text"].combine_chunks() if n else pa.array([], pa.string()))
     keys, place = np.unique(term, return_inverse=True)
     by_class = np.stack([np.bincount(place[labels[text] == c], minlength=len(keys)) for c in (0, 1)], 1)
-    chosen = _dependence(by_class, np.maximum(np.bincount(labels, minlength=2), 1)) >= DEPENDENCE if n else np.zeros(0, bool)
-    idf = np.log((n + 1) / (by_class[chosen].sum(1) + 0.5))
-    index = ExampleIndex(words.HashIndex(keys[chosen]), idf, sample["doc_id"].combine_chunks() if n else pa.array([], pa.int64()), labels,
-                         *np.zeros((4, 0)))
+    dependence = _dependence(by_class, np.maximum(np.bincount(labels, minlength=2), 1)) if n else np.zeros(0)
+    telling = dependence > 1e-9  # the others have no weight
+    idf = dependence[telling] * np.log((n + 1) / (by_class[telling].sum(1) + 0.5))
+    index = ExampleIndex(words.HashIndex(keys[telling]), idf, sample["doc_id"].combine_chunks() if n else pa.array([], pa.int64()), labels,
+                         *np.zeros((6, 0)))
     if not n:
         index.prior = 0.5
         return index
@@ -123,11 +135,10 @@ def build_index(examples: DataFrame) -> ExampleIndex:
     order = np.lexsort((example, place))
     index.example, index.weight = example[order], weight[order]
     cell = place[order] * blocks + example[order] // BLOCK
-    starts = np.searchsorted(cell, np.arange(len(idf) * blocks + 1))
-    index.block_start = np.lib.stride_tricks.sliding_window_view(starts, blocks + 1)[::blocks].copy() if len(idf) else np.zeros((0, blocks + 1), np.int64)
-    most = np.zeros(len(idf) * blocks)
-    np.maximum.at(most, cell, index.weight)
-    index.block_most = most.reshape(-1, blocks)
+    cells, starts = np.unique(cell, return_index=True)
+    index.cell_first = np.searchsorted(cells, np.arange(len(idf) + 1) * blocks)
+    index.cell_block, index.cell_start = cells % blocks, np.append(starts, len(cell))
+    index.cell_most = np.maximum.reduceat(index.weight, starts) if len(starts) else np.zeros(0)
 
     votes = np.full(n, np.nan)
     for i in np.flatnonzero(np.diff(first)):

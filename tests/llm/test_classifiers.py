@@ -85,6 +85,16 @@ def test_nearest_examples_match_brute_force(spark, monkeypatch):
         assert np.allclose(cosine, np.sort(dense @ dense[i])[::-1][:len(found)]) and len(found) == toxicity.NEIGHBOURS
 
 
+def test_words_of_few_toxic_examples_count(spark):
+    # All texts are made up for the test.
+    rows = [(i, f"calm talk {i % 9}", 0) for i in range(90)] + [(100 + i, f"loud talk {i}", 1) for i in range(20)]
+    rows += [(200 + i, f"grob talk {i}", 1) for i in range(3)]
+    index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    first, term, weight = index.vectors(pa.array(["grob"]))
+    found, cosine = index.nearest(term, weight)
+    assert {index.ids[i].as_py() for i in found} == {200, 201, 202} and index.score(found, cosine) > 0.5
+
+
 def test_toxicity_of_odd_texts(spark, odd):
     rows = [(i, f"fine words {i}", 0) for i in range(40)] + [(100 + i, f"nasty words {i}", 1) for i in range(40)]
     examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
