@@ -1,6 +1,6 @@
 """Recognise licence texts by a digest of their canonical form.
 
-Case, punctuation, layout, copyright lines and spellings that mean the same are
+Case, punctuation, layout, copyright notices and spellings that mean the same are
 levelled out; what is left is hashed and joined with the digests of known licences.
 Whole texts are looked up, and so is every single line that mentions a licence, since
 documents often carry a one-line notice. Everything runs in built-in column functions.
@@ -35,12 +35,19 @@ SPELLINGS = {
     "organisation": "organization", "whilst": "while", "fulfil": "fulfill", "favour": "favor", "cancelled": "canceled",
     "copyright owner": "copyright holder", "copyright owners": "copyright holders", "http": "https",
 }
+#: What follows a copyright notice; line ends can't tell, as they change with the width of a text.
+AFTER_NOTICE = (r"all rights reserved|(?:copyright(?: c)?|c) [12][0-9]{3}|permission|redistribution|everyone is|licen[cs]ed under|released under|"
+                r"this (?:program|library|software|work|file|project|is)|gnomovision comes|(?:the )?(?:mit|isc|apache) licen[cs]e|"
+                r"(?:the )?(?:new |simplified )?bsd|gnu|mozilla public")
+#: A copyright notice among words in small letters: sign or word with a year or its placeholder, then up to 40 words of holders.
+NOTICE = (r"\b(?:copyright c|(?:copyright|c) (?:year|yyyy|[12][0-9][0-9xy]{2}))(?= |$)(?: [^ ]++){0,40}?"
+          rf"(?=$| (?:{AFTER_NOTICE})\b)(?: all rights reserved\b)?+")
 
 
 def canonical(text: Column) -> Column:
-    """The words of a text in small letters, without copyright lines and with one spelling each."""
-    lines = F.regexp_replace(text, r"(?im)^[\x20\t*#/;-]*+(?:copyright|\(c\)|©)(?:[\x20\t]|\(c\)|©|[0-9<\[{])[^\n]*+", " ")
-    plain = F.trim(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]++", " "))
+    """The words of a text in small letters, without copyright notices and with one spelling each."""
+    spaced = F.trim(F.regexp_replace(F.lower(F.replace(text, F.lit("©"), F.lit(" c "))), r"[^\p{L}\p{N}]++", " "))
+    plain = F.trim(F.regexp_replace(F.regexp_replace(spaced, NOTICE, " "), "  +", " "))
     any_spelling = "|".join(sorted(SPELLINGS, key=len, reverse=True))
     odd = F.concat(F.lit(" "), F.regexp_replace(plain, " ", "  "), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
