@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +14,29 @@ def remainder(doc_id: Column, n: int) -> Column:
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, *,
                    rows: int, max_chars: int) -> DataFrame:
-    """At most ``rows`` texts of each label as (doc_id, text, label), picked evenly by hashed id.
+    """At most ``rows`` texts of each label as (doc_id, text, label, weight), picked evenly by hashed id.
 
     Null labels and null texts are left out, and so are texts over ``max_chars``
     characters, so each label's sample holds at most ``rows * max_chars`` characters.
+    ``weight`` is the number of labelled rows that each row of the sample stands for.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", F.col(label).alias("label"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place"))
+              .withColumn("place", F.row_number().over(order))
+              .withColumn("weight", F.greatest(F.count("*").over(Window.partitionBy("label")) / rows, F.lit(1.0)))
+              .where(F.col("place") <= rows).drop("place"))
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label", "weight")
+
+
+def weights(examples: DataFrame) -> Column:
+    """The examples' weight; 1 where they have none."""
+    return F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+
+
+def log_odds_shift(labels: np.ndarray, weight: np.ndarray) -> float:
+    """What to add to log-odds learned from a sample so that they hold for all rows it stands for."""
+    if len(np.unique(labels)) < 2:
+        return 0.0
+    return float(np.log(weight[labels == 1].mean() / weight[labels == 0].mean()))

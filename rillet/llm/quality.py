@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import words
-from rillet.llm.examples import labelled_texts, remainder
+from rillet.llm.examples import labelled_texts, log_odds_shift, remainder, weights as example_weights
 
 #: Buckets of the feature hash, as a power of two.
 BUCKET_BITS = 18
@@ -80,7 +80,7 @@ def train(examples: DataFrame, *, bits: int = BUCKET_BITS, epochs: int = 4, alph
             rows += np.split(bucket[order].astype(np.int32), cuts)
         return pa.array(rows, pa.list_(pa.int32()))
 
-    sample = examples.select("doc_id", "label", bucketed("text").alias("buckets")).toArrow()
+    sample = examples.select("doc_id", "label", bucketed("text").alias("buckets"), example_weights(examples).alias("weight")).toArrow()
     sample = sample.sort_by("doc_id")
     labels = sample["label"].to_numpy()
     features = []
@@ -102,7 +102,9 @@ def train(examples: DataFrame, *, bits: int = BUCKET_BITS, epochs: int = 4, alph
             squares = gradient * gradient
             z[at] += gradient - (np.sqrt(n[at] + squares) - np.sqrt(n[at])) / alpha * w
             n[at] += squares
-    return QualityModel(weights(slice(None)), bits)
+    learned = weights(slice(None))
+    learned[-1] += log_odds_shift(labels, sample["weight"].to_numpy())
+    return QualityModel(learned, bits)
 
 
 def quality(model: QualityModel) -> Callable[[Column | str], Column]:

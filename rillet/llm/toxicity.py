@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import words
-from rillet.llm.examples import labelled_texts, remainder
+from rillet.llm.examples import labelled_texts, log_odds_shift, remainder, weights
 
 #: At most this many examples of each label, each of at most this many characters.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 30_000
@@ -115,7 +115,8 @@ class ExampleIndex:
 
 def build_index(examples: DataFrame) -> ExampleIndex:
     """Index a bounded sample with columns doc_id, text and label (0 or 1). Equal texts count once."""
-    sample = examples.groupBy(F.lower("text").alias("text")).agg(F.min("doc_id").alias("doc_id"), F.max("label").cast("int").alias("label"))
+    sample = examples.groupBy(F.lower("text").alias("text")).agg(F.min("doc_id").alias("doc_id"), F.max("label").cast("int").alias("label"),
+                                                                 F.max_by(weights(examples), "label").alias("weight"))
     sample = sample.toArrow().sort_by("doc_id").combine_chunks()
     labels, n = sample["label"].to_numpy().astype(np.int64), len(sample)
     text, term, times = _terms(sample["text"].combine_chunks() if n else pa.array([], pa.string()))
@@ -145,13 +146,15 @@ def build_index(examples: DataFrame) -> ExampleIndex:
         near = index.nearest(place[first[i]:first[i + 1]], weight[first[i]:first[i + 1]], skip=i)
         votes[i] = index.vote(*near)
     silent = np.isnan(votes)
-    index.prior = float((labels[silent].sum() + 0.5) / (silent.sum() + 2))
+    shift = log_odds_shift(labels, sample["weight"].to_numpy())
+    toxic, clean = (labels[silent].sum() + 0.5) * np.exp(shift), (1 - labels[silent]).sum() + 1.5
+    index.prior = float(toxic / (toxic + clean))
     features, truth, line = np.stack([votes[~silent], np.ones((~silent).sum())], 1), labels[~silent], np.array([4.0, -2.0])
     for _ in range(20):
         guess = 1 / (1 + np.exp(-features @ line))
         slope = features.T @ (truth - guess) - 0.1 * (line - [4.0, -2.0])
         line = line + np.linalg.solve((features.T * (guess * (1 - guess))) @ features + 0.1 * np.eye(2), slope)
-    index.calibration = tuple(line)
+    index.calibration = (line[0], line[1] + shift)
     return index
 
 

@@ -105,6 +105,15 @@ def test_toxicity_of_odd_texts(spark, odd):
     assert {r.x.score for r in odd.select(nothing("text").alias("x")).collect()} == {0.5}
 
 
+def test_scores_keep_the_labels_true_share(spark):
+    rows = [(i, "same words", int(i % 10 > 0)) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, flag int")
+    sample = labelled_texts(documents.select("doc_id", "text"), documents, "flag", rows=40, max_chars=99)
+    assert {(r.label, r.weight) for r in sample.collect()} == {(0, 1.0), (1, 9.0)}
+    whole, even = (quality.train(x).score(pa.array(["same words"]))[0] for x in (sample, sample.drop("weight")))
+    assert whole / (1 - whole) == pytest.approx(9 * even / (1 - even))
+
+
 def test_samples_are_bounded_and_leave_out_nulls(spark):
     documents = spark.createDataFrame([(i, "x" * i) for i in range(1, 30)] + [(30, None)], "doc_id long, text string")
     labels = documents.select("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id") % 2).alias("flag"))
