@@ -16,17 +16,17 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, *,
                    rows: int, max_chars: int) -> DataFrame:
     """At most ``rows`` texts of each label as (doc_id, text, label, weight), picked evenly by hashed id.
 
-    Null labels and null texts are left out, and so are texts over ``max_chars``
-    characters, so each label's sample holds at most ``rows * max_chars`` characters.
+    Null labels and null texts are left out first. Of a longer text the first
+    ``max_chars`` characters are taken, so each label's sample holds at most ``rows * max_chars`` characters.
     ``weight`` is the number of labelled rows that each row of the sample stands for.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.substring("text", 1, max_chars).alias("text"))
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).alias("label"))
+              .select("doc_id", F.col(label).alias("label")).join(texts.select("doc_id"), "doc_id", "left_semi")
               .withColumn("place", F.row_number().over(order))
               .withColumn("weight", F.greatest(F.count("*").over(Window.partitionBy("label")) / rows, F.lit(1.0)))
               .where(F.col("place") <= rows).drop("place"))
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label", "weight")
 
 

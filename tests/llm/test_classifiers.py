@@ -114,6 +114,13 @@ def test_scores_keep_the_labels_true_share(spark):
     assert whole / (1 - whole) == pytest.approx(9 * even / (1 - even))
 
 
+def test_samples_hold_excerpts_of_long_texts(spark):
+    rows = [(i, None, "de") for i in range(30)] + [(100 + i, "lang " * 50, "de") for i in range(3)] + [(200, "short", "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = labelled_texts(documents, documents, "lang", rows=3, max_chars=20).collect()
+    assert sorted((r.doc_id, len(r.text)) for r in sample) == [(100, 20), (101, 20), (102, 20), (200, 5)]
+
+
 def test_samples_are_bounded_and_leave_out_nulls(spark):
     documents = spark.createDataFrame([(i, "x" * i) for i in range(1, 30)] + [(30, None)], "doc_id long, text string")
     labels = documents.select("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id") % 2).alias("flag"))
