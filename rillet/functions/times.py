@@ -54,6 +54,23 @@ def resolve_local_datetime(parts: Column | str, smart: bool = True) -> Column:
     return F.when(p.isNotNull() & valid, rolled)
 
 
+#: English month names as dates write them, in any case.
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def parse_english_date(c: Column | str) -> Column:
+    """Parse ``dd-MMM-yy`` (two digits, an English month, two digits) to a date from 2000 to 2099.
+
+    Null for any other form and for days that don't exist. Spark's own pattern takes
+    a year near the present instead, and depends on the session's locale.
+    """
+    text = _col(c)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.substring(text, 4, 3)))
+    iso = F.concat(F.lit("20"), F.substring(text, 8, 2), F.lit("-"), F.lpad(month.cast("string"), 2, "0"),
+                   F.lit("-"), F.substring(text, 1, 2))
+    return F.when(text.rlike(r"\A[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z"), iso.try_cast("date"))
+
+
 def parse_local_datetime(c: Column | str, sep: str = " ", smart: bool = True) -> Column:
     """Parse ``yyyy-MM-dd<sep>HH:mm:ss`` to ``timestamp_ntz``; null on failure."""
     return resolve_local_datetime(datetime_parts(c, sep), smart)

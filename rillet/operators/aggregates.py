@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from rillet.operators.joins import materialize
 
+#: Tasks in which the sketches of one group are merged first.
+MERGERS = 64
+
 
 def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     """Exact number of rows per distinct key (null keys form their own group)."""
@@ -75,22 +78,24 @@ def exact_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
 
 
 def approx_medians(df: DataFrame, value: str, group_cols: Sequence[str] = (),
-                   accuracy: int = 1_000, count_name: str = "n_values",
+                   accuracy: int = 4096, count_name: str = "n_values",
                    median_name: str = "approx_median") -> DataFrame:
-    """Approximate median per group with rank error at most ``n / accuracy``.
-
-    The result is always one of the group's values. The sketch per group is
-    bounded by ``accuracy`` whatever the group size and merges partially, so
-    very large or skewed groups cost no more memory than small ones. The
-    partial sketches of a group meet in one task, so their size (in
-    proportion to ``accuracy``) is what that task reads per map task; the
-    default keeps the rank error at 0.1% of n.
+    """Approximate median per group: one of its values, with a rank error of about 0.1% of n.
+
+    Each group is summed up in KLL sketches, whose size (``accuracy``) bounds the memory
+    whatever the group's; the rank error falls in proportion to it. The sketches are merged in a
+    tree: those of all tasks first meet in :data:`MERGERS` tasks a group, whose results then
+    meet in one. So no task reads a sketch from every task of the scan.
     """
-    v = F.col(value)
-    kept = df.where(v.isNotNull() & ~F.isnan(v))
-    return kept.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.percentile_approx(v, 0.5, accuracy).alias(median_name))
+    v = F.col(value).cast("double")
+    merger = F.pmod(F.spark_partition_id(), F.lit(MERGERS)).alias("_merger")
+    kept = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(*group_cols, v.alias("_v"), merger)
+    partial = kept.groupBy(*group_cols, "_merger").agg(
+        F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double("_v", accuracy).alias("_sketch"))
+    merged = partial.groupBy(*group_cols).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias(count_name), F.kll_merge_agg_double("_sketch", accuracy).alias("_sketch"))
+    median = F.when(F.col(count_name) > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)))
+    return merged.select(*group_cols, count_name, median.alias(median_name))
 
 
 def typed_sums(df: DataFrame, prefix: str = "") -> list[Column]:

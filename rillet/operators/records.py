@@ -81,7 +81,10 @@ def batch_credit_means(requests: DataFrame, scores: DataFrame) -> DataFrame:
 
     A repeated applicant counts again; unknown ids and null scores are ignored.
     """
-    looked = requests.join(scores.select("applicant_id", "score"), "applicant_id", "left")
+    # Rows without an id match nothing; in the join they would all meet in one task.
+    named = F.col("applicant_id").isNotNull()
+    looked = (requests.where(named).join(scores.select("applicant_id", "score"), "applicant_id", "left").select("batch_id", "score")
+              .unionByName(requests.where(~named).select("batch_id", F.lit(None).cast(scores.schema["score"].dataType).alias("score"))))
     return looked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_requested"),
         F.count("score").alias("n_scored"),

@@ -20,6 +20,7 @@ from rillet.operators.joins import materialize
 from rillet.operators.ordering import with_positions
 from rillet.operators.sketch import build_sketch, estimate
 from rillet.operators.transactions import above, render_card, uplift
+from rillet.session import frees_scratch
 from rillet.sources.lines import read_table
 from rillet.sources.sinks import write_table
 from rillet.sources.topic import FolderTopic, KafkaTopic, read_messages, write_messages
@@ -60,18 +61,22 @@ def uplifted_records(accepted: DataFrame, factor: float = UPLIFT_FACTOR) -> Data
                          render_card(F.col("amount")).alias("out_value"))
 
 
+def timed_cards(accepted: DataFrame) -> DataFrame:
+    """Add ``ts``, the zone-less time of ``transaction_time`` in exactly ``yyyy-MM-ddTHH:mm:ss`` form, else null."""
+    parts = accepted.withColumn("_tp", datetime_parts("transaction_time", sep="T"))
+    return parts.withColumn("ts", resolve_local_datetime(F.col("_tp"), smart=False)).drop("_tp")
+
+
 def hourly_card_totals(accepted: DataFrame) -> DataFrame:
     """Count and finite amount per one-hour tumbling window of transaction time.
 
-    Event time is ``transaction_time`` in exactly ``yyyy-MM-ddTHH:mm:ss``
-    form; other values leave the row out.
+    Rows without a readable time are left out.
     """
-    timed = accepted.withColumn("_tp", datetime_parts("transaction_time", sep="T"))
-    timed = timed.withColumn("_ts", resolve_local_datetime(F.col("_tp"), smart=False))
+    timed = timed_cards(accepted)
     finite = F.when(is_finite("amount"), F.col("amount"))
     # Rows without a time form one null window, removed after aggregating:
     # a filter before it would repeat the time parsing inside the filter.
-    return (timed.groupBy(F.window("_ts", "1 hour").alias("w"))
+    return (timed.groupBy(F.window("ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_transactions"),
                  F.coalesce(F.sum(finite), F.lit(0.0)).alias("total_amount"))
             .where(F.col("w").isNotNull())
@@ -182,6 +187,7 @@ def _source(source: KafkaTopic | FolderTopic | str) -> KafkaTopic | FolderTopic:
     return FolderTopic(source) if isinstance(source, str) else source
 
 
+@frees_scratch
 def run_card_ingest(spark: SparkSession, source: KafkaTopic | FolderTopic | str,
                     output_path: str) -> dict[str, int]:
     """Type a stored topic: ``transactions`` (accepted, every delivery) and
@@ -202,6 +208,7 @@ def run_card_ingest(spark: SparkSession, source: KafkaTopic | FolderTopic | str,
             for name in ("transactions", "quarantine")}
 
 
+@frees_scratch
 def run_card_backfill(spark: SparkSession, source: KafkaTopic | FolderTopic | str,
                       sink: KafkaTopic | str) -> None:
     """Replay a stored topic (a folder path or a topic) through the uplift job
@@ -210,6 +217,7 @@ def run_card_backfill(spark: SparkSession, source: KafkaTopic | FolderTopic | st
     write_messages(records, sink, key="out_key", value="out_value")
 
 
+@frees_scratch
 def run_hourly_totals(spark: SparkSession, source: FolderTopic | KafkaTopic | str,
                       output_path: str) -> None:
     """Batch hourly totals of a stored topic (folder path or topic), written as a table."""
@@ -217,6 +225,7 @@ def run_hourly_totals(spark: SparkSession, source: FolderTopic | KafkaTopic | st
     write_table(hourly_card_totals(accepted), output_path)
 
 
+@frees_scratch
 def run_account_sketch(spark: SparkSession, source: FolderTopic | KafkaTopic | str,
                        output_path: str) -> None:
     """Build the account Count-Min Sketch of a stored topic (folder path or

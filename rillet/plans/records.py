@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rillet.operators import records as R
 from rillet.operators.aggregates import count_by, typed_sums
 from rillet.operators.ordering import top_n, with_positions
+from rillet.session import frees_scratch
 from rillet.sources.lines import read_table
 from rillet.sources.sinks import write_table
 
@@ -123,6 +124,7 @@ def invalid_emails(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+@frees_scratch
 def run_email_quality(spark: SparkSession, folder: str, output_path: str) -> None:
     """Write the score records whose e-mail is not well formed to a data-quality table."""
     write_table(invalid_emails(spark, folder), output_path)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -61,4 +64,30 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below :func:`scratch_root` for ``name``."""
-    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if _JOB_SCRATCH.get() is not None:
+        _JOB_SCRATCH.get().append(path)
+    return path
+
+
+#: Folders named for the job that is running, if it frees them.
+_JOB_SCRATCH: ContextVar[list[str] | None] = ContextVar("job_scratch", default=None)
+
+
+def frees_scratch(job: Callable) -> Callable:
+    """Decorate a job (its first argument a session) that writes all its results before it returns.
+
+    When it ends, also by an error, the scratch folders made for it during the call are deleted.
+    """
+    @wraps(job)
+    def run(spark: SparkSession, *args: object, **kwargs: object) -> object:
+        made: list[str] = []
+        token = _JOB_SCRATCH.set(made)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            _JOB_SCRATCH.reset(token)
+            for folder in made:
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return run

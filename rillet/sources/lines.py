@@ -46,33 +46,72 @@ def spread_rows(df: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     return df.repartition(cores)
 
 
+def text_pieces(text: DataFrame, name: str | None = None) -> DataFrame:
+    """Lines of a text scan (batch or stream) with their file and the piece of it that a task reads.
+
+    ``source_file`` is the column ``name`` of the scan, or the file's path.
+    """
+    path = F.col("_metadata.file_path")
+    return text.select(F.col("value").alias("line"), (F.col(name) if name else path).alias("source_file"),
+                       path.alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"))
+
+
+def number_lines(pieces: DataFrame) -> DataFrame:
+    """The line table of :func:`text_pieces`, with exact 1-based line numbers.
+
+    A task reads its pieces one after the other, so a line's place in its task, less that of the
+    piece's first line, plus the lines of the file's earlier pieces gives its number.
+    A first scan counts the lines of each piece, a small table; the second numbers the lines as
+    it reads them. The lines themselves are neither copied nor shuffled. If the second scan cuts
+    the files in another way, or they have changed, the job fails instead of numbering wrongly.
+    """
+    placed = pieces.withColumn("_row", F.monotonically_increasing_id())
+    counts = placed.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = materialize(counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    place = F.col("_row") - F.col("_first")
+    number = F.when((place >= 0) & (place < F.col("_n")), F.col("_before") + place + 1).otherwise(
+        F.raise_error(F.concat(F.lit("changed, or read in other pieces, while its lines were numbered: "), F.col("file_path"))))
+    return (placed.join(counts, ["file_path", "block_start"], "left")
+            .select("source_file", number.cast("int").alias("line_no"), "line", "file_path")
+            .select(F.xxhash64("file_path", "line_no").alias("line_id"), "source_file", "line_no", "line"))
+
+
+def _hold_pieces(spark: SparkSession) -> None:
+    """Cut files into the same pieces in every read of the session.
+
+    Small inputs are cut by the number of cores, which changes when executors come and go.
+    """
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+
+
 def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Read text files into a line table with exact 1-based line numbers.
+    """Read text files into a line table; ``source_file`` is each file's path.
 
-    Large files are split across tasks. Each split's rows are contiguous in
-    its task, so a split-local row index plus the number of lines in the
-    file's earlier splits gives the line number. The per-split counts hold
-    one row per split and are joined back.
+    Large files are read in several pieces, which leaves the numbers as they are. ``line_id`` is
+    a hash of file and number.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.text(paths)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("source_file"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("row_id")))
-    raw = materialize(raw)
-    splits = (raw.groupBy("source_file", "block_start")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row")))
-    earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = raw.join(splits.select("source_file", "block_start", "before", "first_row"),
-                        ["source_file", "block_start"])
-    return numbered.select(
-        F.col("row_id").alias("line_id"),
-        "source_file",
-        (F.col("before") + F.col("row_id") - F.col("first_row") + 1).cast("int").alias("line_no"),
-        "line")
+    _hold_pieces(spark)
+    return number_lines(text_pieces(spark.read.text([paths] if isinstance(paths, str) else list(paths))))
+
+
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write a line table as real text files, one for each ``source_file``.
+
+    The lines of a file, in order of line_no and line_id, each end in a line feed. The file lies in
+    the folder ``source_file=<name>``, the name escaped as Spark does for partitions, so
+    that any reader gets the names back. Files are written side by side, each by one task, and
+    added to what the folder holds.
+    """
+    (lines.repartition("source_file").sortWithinPartitions("source_file", "line_no", "line_id")
+     .select("source_file", F.col("line").alias("value")).write.mode("append").partitionBy("source_file").text(folder))
+
+
+def read_named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table of the files that :func:`write_text_files` wrote, under their stored names."""
+    _hold_pieces(spark)
+    return number_lines(text_pieces(spark.read.schema("value string, source_file string").text(folder), "source_file"))
 
 
 def lines_of_files(lines: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import differences
-from rillet.plans import cards, records, retail, taxi, text
+from rillet.plans import accounts, cards, customers, journeys, records, retail, taxi, text
 
 PAIRS = {
     "retail_analytics": (retail.retail_analytics, retail.MONTHLY_MEANS_SQL),
@@ -21,6 +21,12 @@ PAIRS = {
     "card_rejects": (cards.card_rejects, cards.CARD_DEAD_LETTERS_SQL),
     "retail_quarantine": (retail.retail_quarantine, retail.QUARANTINED_RETAIL_SQL),
     "retail_top_customers": (retail.retail_top_customers, retail.TOP_CUSTOMERS_SQL),
+    "retail_retention": (customers.retail_retention, customers.RETENTION_SQL),
+    "retail_customer_scores": (customers.retail_customer_scores, customers.CUSTOMER_SCORES_SQL),
+    "card_account_statements": (accounts.card_account_statements, accounts.STATEMENTS_SQL),
+    "card_unusual_transactions": (accounts.card_unusual_transactions, accounts.UNUSUAL_TRANSACTIONS_SQL),
+    "taxi_location_flows": (journeys.taxi_location_flows, journeys.LOCATION_FLOWS_SQL),
+    "file_word_weights": (text.file_word_weights, text.WORD_WEIGHTS_SQL),
     "invalid_emails": (records.invalid_emails, records.INVALID_EMAILS_SQL),
     "card_high_value": (cards.card_high_value, cards.CARD_HIGH_VALUE_SQL),
     "card_type_counts": (cards.card_type_counts, cards.CARD_TYPE_COUNTS_SQL),
