@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from rillet.llm import words
+from rillet.llm.components import free_shuffles, saved
 
 #: A span of this many words that stands earlier is removed.
 WINDOW = 20
@@ -127,6 +128,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     with such a span are listed. Null texts have no words and rows without a doc_id are
     left out; rows that repeat an id and its text count as one.
     """
+    free_shuffles(documents.sparkSession)
     known = _identified(documents)
     nodes = _nodes(known)
     repeated = nodes.groupBy("node").agg(
@@ -134,7 +136,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         F.min("after").alias("a0"), F.max("after").alias("a1")).where("times > 1")
     repeated = repeated.select("node", F.expr("b0 = b1 AND b0 <> 0").alias("into"), F.expr("a0 = a1 AND a0 <> 0").alias("out"))
     placed = nodes.select("node", "doc_id", "place").join(repeated, "node")
-    listed = placed.groupBy("doc_id").agg(F.collect_list(F.struct("place", "into", "out")).alias("nodes"))
+    # Saved, so that the nodes' shuffles are gone before the texts are shuffled.
+    listed = saved(placed.groupBy("doc_id").agg(F.collect_list(F.struct("place", "into", "out")).alias("nodes")))
     spans = _spans(known.join(listed, "doc_id"))
     first = spans.groupBy("h1", "h2").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("first")).where("times > 1")
     later = spans.join(first, ["h1", "h2"]).where(F.struct("doc_id", "start") > F.col("first"))
