@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,12 @@ class _WordTokenizer:
             yield b"".join(map(self.known.__getitem__, parts))
 
 
+@lru_cache(1)
+def _word_tokenizer(definition: str) -> _WordTokenizer:
+    """The tokenizer of this Python worker; the tasks it runs one after the other share the words it remembers."""
+    return _WordTokenizer(definition)
+
+
 def packed(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of documents in sequences of at most ``length`` tokens.
 
@@ -105,7 +112,7 @@ def packed(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS)
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordTokenizer(definition.value)
+        encoder = _word_tokenizer(definition.value)
         sequence, used = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for block in words.blocks(batch):
