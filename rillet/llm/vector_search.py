@@ -72,7 +72,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     Both tables have vec_id and embedding. Returns query_id, rank from 1, vec_id and
     score; ties go to the smaller vec_id, and a query isn't its own neighbour. Vectors
     that are null, zero, or hold a null or non-finite component take no part, nor do
-    rows without an id; all others must be equally long.
+    rows without an id. A query meets only vectors as long as itself.
     """
     vectors, queries = (t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                         .where(_usable("embedding") & F.col("vec_id").isNotNull()) for t in (vectors, queries))
@@ -102,7 +102,7 @@ def _searched(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found = []
         for query, vector, places in zip(query_ids, query_vectors, PrefixForest(matrix).candidates(query_vectors)):
             places = places[ids[places] != query]
-            score = matrix[places] @ vector
+            score = (matrix[places] * vector).sum(1)  # adds in one order, so that equal vectors score the same
             best = np.lexsort((ids[places], -score))[:k]
             found.append((np.full(len(best), query), ids[places[best]], score[best]))
         return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
