@@ -39,8 +39,10 @@ SPELLINGS = {
 AFTER_NOTICE = (r"all rights reserved|(?:copyright(?: c)?|c) [12][0-9]{3}|permission|redistribution|everyone is|licen[cs]ed under|released under|"
                 r"this (?:program|library|software|work|file|project|is)|gnomovision comes|(?:the )?(?:mit|isc|apache) licen[cs]e|"
                 r"(?:the )?(?:new |simplified )?bsd|gnu|mozilla public")
-#: A copyright notice among words in small letters: sign or word with a year or its placeholder, then up to 40 words of holders.
-NOTICE = (r"\b(?:copyright c|(?:copyright|c) (?:year|yyyy|[12][0-9][0-9xy]{2}))(?= |$)(?: [^ ]++){0,40}?"
+#: Words of terms, which no list of holders has: a text that goes on with them is more than a notice.
+TERMS = "must|shall|should|not|cannot|without|unless|only|are|is|be|been|has|have|you|your|this|these|any|pay|agree|require[sd]?"
+#: A copyright notice among words in small letters: sign or word with a year or its placeholder, then the holders, however many.
+NOTICE = (rf"\b(?:copyright c|(?:copyright|c) (?:year|yyyy|[12][0-9][0-9xy]{{2}}))(?= |$)(?: (?!(?:{TERMS})(?: |$))[^ ]++)*?"
           rf"(?=$| (?:{AFTER_NOTICE})\b)(?: all rights reserved\b)?+")
 
 
