@@ -1,164 +1,155 @@
 """Find passages of benchmark items in training texts, also edited ones.
 
-Every run of three words of an item serves as a seed. Where a training text holds a
-seed, the words around it are aligned with the item's words by the Smith-Waterman
-recurrence, so inserted, dropped and changed words only lower the score. Case,
-punctuation and layout don't count. A copy edited so densely that no three words of
-the item are left in a row has no seed and is not found.
+Seeds are word pairs: neighbours, or words with one other between them. A copy that scores
+:data:`LEAKED` in a Smith-Waterman alignment keeps at least half as many of its item's pairs as the item
+has words, however the edits are spread. So each item does without its most frequent pairs, up to a quarter as
+many as it has words, and a text is a candidate only where enough of the rare ones stand near
+each other. Spark joins seeds to passages; only candidates are aligned. Case, punctuation and layout don't count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rillet.llm import words
+from rillet.llm.components import saved
 
-SEED_WORDS = 3
 #: Alignment score from which a text holds an item; 1 is a perfect copy of the whole item.
 LEAKED = 0.5
 MATCH, MISMATCH, GAP = 2, -1, 1
-#: Characters of benchmark items held against the corpus at once.
-ITEMS_AT_ONCE = 16_000_000
-#: Pairs of a seed in a text and the same seed in an item handled at once.
-PAIRS_AT_ONCE = 1 << 20
-#: Alignments computed side by side.
-ALIGNED_AT_ONCE = 2048
-
-
-class BenchmarkItems:
-    """A bounded block of items: their words, seeds and where each seed stands."""
-
-    def __init__(self, ids: pa.Array, texts: pa.Array):
-        self.ids = ids
-        split = words.split(texts, words.LETTERS)
-        self.words = split.hashes()
-        self.first = split.first
-        grams, at = words.ngrams(split, self.words, SEED_WORDS)
-        item = split.text_of()[at]
-        order = np.argsort(grams, kind="stable")
-        self.grams, self.item, self.at = grams[order], item[order], (at - split.first[item])[order]
-
-    def find(self, texts: pa.Array) -> tuple[words.Words, np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of the texts that also stand in an item: words, word hashes, run's first word, its entry in ``grams``."""
-        split = words.split(texts, words.LETTERS)
-        hashes = split.hashes()
-        grams, at = words.ngrams(split, hashes, SEED_WORDS)
-        known = self._sieve[(grams >> np.uint64(44)).astype(np.int64)]
-        grams, at = grams[known], at[known]
-        entry = np.searchsorted(self.grams, grams)
-        same = self.grams[np.minimum(entry, len(self.grams) - 1)] == grams if len(self.grams) else np.zeros(len(grams), bool)
-        return split, hashes, at[same], entry[same]
-
-    @property
-    def _sieve(self) -> np.ndarray:
-        """Which leading 20 bits occur among the runs; most others need no search."""
-        if not hasattr(self, "_bits"):
-            self._bits = np.zeros(1 << 20, bool)
-            self._bits[(self.grams >> np.uint64(44)).astype(np.int64)] = True
-        return self._bits
-
-    def leaks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Items that the texts hold: (text, item, score), the best score for each pair."""
-        split, hashes, at, entry = self.find(texts)
-        copies = np.searchsorted(self.grams, self.grams[entry], "right") - entry
-        before = np.cumsum(copies) - copies
-        found = [np.zeros((3, 0), np.int64)]
-        for i in range(0, int(copies.sum()), PAIRS_AT_ONCE):
-            pair = np.arange(i, min(i + PAIRS_AT_ONCE, copies.sum()))
-            hit = np.searchsorted(before, pair, "right") - 1
-            seed = entry[hit] + pair - before[hit]
-            item = self.item[seed]
-            half = np.maximum(np.diff(self.first)[item] // 2, 1)
-            start = (at[hit] - self.at[seed]) // half * half  # nearby seeds of one passage share a window
-            found.append(np.unique(np.stack([split.text_of()[at[hit]], item, start]), axis=1))
-        found = np.unique(np.concatenate(found, axis=1), axis=1) if len(found) > 1 else found[0]
-        order = np.argsort(np.diff(self.first)[found[1]], kind="stable")
-        text, item, start = found[:, order]
-        scores = [self._aligned(split, hashes, text[i:i + ALIGNED_AT_ONCE], item[i:i + ALIGNED_AT_ONCE],
-                                start[i:i + ALIGNED_AT_ONCE]) for i in range(0, len(text), ALIGNED_AT_ONCE)]
-        score = np.concatenate(scores) if scores else np.zeros(0)
-        leaked = score >= LEAKED
-        text, item, score = text[leaked], item[leaked], score[leaked]
-        order = np.lexsort((-score, item, text))
-        text, item, score = text[order], item[order], score[order]
-        best = np.ones(len(text), bool)
-        best[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
-        return text[best], item[best], score[best]
-
-    def _aligned(self, split: words.Words, hashes: np.ndarray, text, item, start) -> np.ndarray:
-        """Smith-Waterman score of each item with the words around ``start``, as a share of the best possible.
-
-        A copy that scores :data:`LEAKED` has at most one inserted word for each of the item's,
-        so one item length before ``start`` and two and a half after it hold all of it.
-        """
-        size = np.diff(self.first)[item]
-        rows, columns = int(size.max()), int(3.5 * size.max()) + 2
-        place = start[:, None] - size[:, None] + np.arange(columns)
-        inside = (place >= split.first[text][:, None]) & (place < split.first[text + 1][:, None])
-        there = np.where(inside, hashes[np.clip(place, 0, len(hashes) - 1)], np.uint64(0))
+#: Seeds are sieved by so many leading bits before the join.
+SIEVE_BITS = 22
+#: Cells of alignment tables filled side by side.
+CELLS_AT_ONCE = 1 << 21
+
+
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words with the next and the next but one: (text, place of the first word, hash), and each text's size."""
+    split = words.split(texts, words.LETTERS)
+    hashes, text = split.hashes(), split.text_of()
+    found = []
+    for gap in (1, 2):
+        at = np.flatnonzero(text[:-gap] == text[gap:])
+        found.append((text[at], at - split.first[text[at]], words.mixed(hashes[at] * np.uint64(0x9E3779B97F4A7C15) + hashes[at + gap])))
+    return *(np.concatenate(x) for x in zip(*found)), np.diff(split.first)
+
+
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """All word pairs of the items: (item, seed, place, size)."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, place, seed, size = word_pairs(batch.column("item_text"))
+            yield pa.record_batch([batch.column("item").take(pa.array(text)), pa.array(seed.view(np.int64)),
+                                   pa.array(place), pa.array(size[text])], ["item", "seed", "place", "size"])
+    return items.select("item", "item_text").distinct().mapInArrow(find, "item long, seed long, place long, size long")
+
+
+def _sieve(seeds: DataFrame) -> np.ndarray:
+    """Which leading bits occur among the seeds: at most 2 ** SIEVE_BITS values, whatever the number of items."""
+    leading = F.shiftrightunsigned("seed", 64 - SIEVE_BITS).alias("leading")
+    sieve = np.zeros(1 << SIEVE_BITS, bool)
+    sieve[seeds.select(leading).distinct().toArrow()["leading"].to_numpy()] = True
+    return sieve
+
+
+def _standing(texts: DataFrame, seeds: DataFrame, counted: bool) -> DataFrame:
+    """Word pairs of the texts that may be among the seeds: where they stand, or how often."""
+    sieve = _sieve(seeds)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in words.blocks(batch):
+                text, place, seed, _ = word_pairs(block.column("text"))
+                known = sieve[(seed >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)]
+                text, place, seed = text[known], place[known], seed[known].view(np.int64)
+                if counted:
+                    seed, place = np.unique(seed, return_counts=True)
+                    text = np.zeros(len(seed), np.int64)
+                yield pa.record_batch([block.column("text_key").take(pa.array(text)), pa.array(seed), pa.array(place)],
+                                      ["text_key", "seed", "standing"])
+    return texts.mapInArrow(find, "text_key long, seed long, standing long")
+
+
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Where a text may hold an item: (text_key, item, start), the passage's first word within three item lengths."""
+    kept = F.ceil(F.col("size") / 2) - 1  # pairs that every copy keeps
+    spared = F.greatest(F.lit(0), F.least(F.floor(F.col("size") / 4), kept - 1))  # frequent ones to do without
+    seeds = saved(_item_seeds(items))
+    times = _standing(texts, seeds, counted=True).groupBy("seed").agg(F.sum("standing").alias("times"))
+    frequent = Window.partitionBy("item").orderBy(F.desc_nulls_last("times"), "seed", "place")
+    rare = saved(seeds.join(times, "seed", "left").withColumn("rank", F.row_number().over(frequent))
+                 .where((F.col("rank") > spared) & F.col("times").isNotNull()).drop("rank", "times"))
+    hits = _standing(texts, rare, counted=False).join(rare, "seed")
+    # The pairs of one copy drift apart by less than an item's length, so one of two overlapping strips holds all.
+    strip = F.floor((F.col("standing") - F.col("place")) / F.col("size"))
+    strips = hits.select("text_key", "item", "size", "seed", "place", F.explode(F.array(strip, strip - 1)).alias("strip"))
+    return (strips.groupBy("text_key", "item", "size", "strip").agg(F.count_distinct("seed", "place").alias("pairs"))
+            .where(F.col("pairs") >= F.greatest(F.lit(1), kept - spared)).select("text_key", "item", (F.col("strip") * F.col("size")).alias("start")))
+
+
+@F.arrow_udf(DoubleType())
+def alignment(texts: pa.Array, items: pa.Array, starts: pa.Array) -> pa.Array:
+    """Smith-Waterman score of each item with the three item lengths of text from ``start``, as a share of the best possible."""
+    text, item, start = words.split(texts, words.LETTERS), words.split(items, words.LETTERS), starts.to_numpy()
+    there, wanted = np.append(text.hashes(), np.uint64(0)), item.hashes()
+    size, score = np.diff(item.first), np.zeros(len(texts))
+    order = np.argsort(size, kind="stable")
+    while len(order):
+        fits = max(1, int(np.searchsorted(3 * size[order] * np.arange(1, len(order) + 1), CELLS_AT_ONCE)))
+        of, order = order[:fits], order[fits:]
+        columns = 3 * int(size[of].max())
+        place = text.first[of, None] + start[of, None] + np.arange(columns)
+        inside = (place >= text.first[of, None]) & (place < text.first[of + 1, None])
+        window = np.where(inside, there[np.clip(place, 0, len(there) - 1)], np.uint64(0))
         slope = GAP * np.arange(columns + 1, dtype=np.int32)
-        above, best = np.zeros((len(text), columns + 1), np.int32), np.zeros(len(text), np.int32)
-        for i in range(rows):
-            word = self.words[np.minimum(self.first[item] + i, len(self.words) - 1)]
-            same = (there == word[:, None]) & (i < size)[:, None]
+        above, best = np.zeros((len(of), columns + 1), np.int32), np.zeros(len(of), np.int32)
+        for i in range(int(size[of].max())):
+            word = wanted[np.minimum(item.first[of] + i, len(wanted) - 1)]
+            same = (window == word[:, None]) & inside & (i < size[of])[:, None]
             row = np.zeros_like(above)
             np.maximum(above[:, :-1] + np.where(same, MATCH, MISMATCH), above[:, 1:] - GAP, out=row[:, 1:])
-            np.maximum(row, 0, out=row)
-            above = np.maximum.accumulate(row + slope, axis=1) - slope
-            best = np.maximum(best, above.max(axis=1))
-        return best / (MATCH * size)
-
-
-def _item_blocks(benchmark: DataFrame) -> list[BenchmarkItems]:
-    """The items in blocks of bounded size, each small enough to be sent to every task."""
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.lower("text").alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(chars // ITEMS_AT_ONCE + 1)
-    built = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().sort_by("item_id")
-        built.append(BenchmarkItems(part["item_id"].combine_chunks(), part["text"].combine_chunks()))
-    return built
-
-
-def _listing(items: BenchmarkItems, item_type: str) -> Callable[[Column], Column]:
-    @F.arrow_udf(f"array<struct<item_id: {item_type}, score: double>>")
-    def found(texts: pa.Array) -> pa.Array:
-        counts, ids, scores = [np.zeros(1, np.int64)], [items.ids[:0]], [np.zeros(0)]
-        for block in words.blocks(pa.record_batch({"text": texts})):
-            text, item, score = items.leaks(block.column(0))
-            counts.append(np.bincount(text, minlength=block.num_rows))
-            ids.append(items.ids.take(pa.array(item)))
-            scores.append(score)
-        listed = pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(np.concatenate(scores))], ["item_id", "score"])
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), listed)
-    return found
-
-
-def leak_finder(benchmark: DataFrame) -> Callable[[str], Column]:
-    """A column function that lists the benchmark items a text holds, as (item_id, score).
-
-    Items without a text or with fewer than three words are never found; a null or
-    empty text holds none. An item that occurs twice in the benchmark is listed twice.
+            above = np.maximum.accumulate(np.maximum(row, 0) + slope, axis=1) - slope
+            np.maximum(best, above.max(axis=1), out=best)
+        score[of] = best / (MATCH * np.maximum(size[of], 1))
+    return pa.array(score)
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Documents with a key of their text, so that rows without an id count too."""
+    return documents.withColumn("text_key", F.xxhash64(F.lower("text")))
+
+
+def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Every text of ``documents`` that holds an item of ``benchmark``: text_key, item_id and its best score.
+
+    ``documents`` has text and ``benchmark`` has item_id and text; other columns are ignored. The
+    key is the hash of the text in small letters. Null and empty texts hold nothing, and null and empty items, or items without an
+    id, are held nowhere. An item of two words must stand word for word; a single word says too little to be one.
     """
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    parts = [_listing(items, item_type) for items in _item_blocks(benchmark)]
-    return lambda text: reduce(F.concat, [part(F.lower(text)) for part in parts])
+    texts = _keyed(documents.where("text IS NOT NULL").select("text")).select("text_key", F.lower("text").alias("text"))
+    items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
+             .select("item_id", F.lower("text").alias("item_text"), F.xxhash64(F.lower("text")).alias("item")))
+    found = texts.join(saved(_candidates(texts, items)), "text_key").join(items, "item")
+    scored = found.select("text_key", "item_id", F.size(F.split("item_text", r"[^\p{L}\p{N}]+")).alias("size"),
+                          alignment("text", "item_text", "start").alias("score"))
+    return scored.groupBy("text_key", "item_id").agg(F.max("score").alias("score"), F.min("size").alias("size")).where(
+        (F.col("score") >= LEAKED) & ((F.col("size") > 2) | (F.col("score") == 1))).drop("size")
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item."""
-    return documents.where(F.size(leak_finder(benchmark)("text")) == 0)
+    leaked = leaks(documents, benchmark).select(F.col("text_key").alias("_leaked")).distinct()
+    return documents.join(leaked, F.xxhash64(F.lower(documents["text"])) == F.col("_leaked"), "left_anti")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item: doc_id, item_id and alignment score."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    find = leak_finder(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return documents.select("doc_id", F.explode(find("text")).alias("leak")).select("doc_id", "leak.item_id", "leak.score")
+    found = leaks(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _keyed(documents.select("doc_id", "text")).join(found, "text_key").select("doc_id", "item_id", "score")
