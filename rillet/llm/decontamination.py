@@ -51,11 +51,11 @@ def _item_seeds(items: DataFrame) -> DataFrame:
 
 
 def _sieve(seeds: DataFrame) -> np.ndarray:
-    """Which leading bits occur among the seeds: at most 2 ** SIEVE_BITS values, whatever the number of items."""
+    """Which leading bits occur among the seeds, one bit for each of 2 ** SIEVE_BITS values, whatever the number of items."""
     leading = F.shiftrightunsigned("seed", 64 - SIEVE_BITS).alias("leading")
     sieve = np.zeros(1 << SIEVE_BITS, bool)
     sieve[seeds.select(leading).distinct().toArrow()["leading"].to_numpy()] = True
-    return sieve
+    return np.packbits(sieve, bitorder="little")
 
 
 def _standing(texts: DataFrame, seeds: DataFrame, counted: bool) -> DataFrame:
@@ -66,7 +66,8 @@ def _standing(texts: DataFrame, seeds: DataFrame, counted: bool) -> DataFrame:
         for batch in batches:
             for block in words.blocks(batch):
                 text, place, seed, _ = word_pairs(block.column("text"))
-                known = sieve[(seed >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)]
+                leading = (seed >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+                known = (sieve[leading >> 3] >> (leading & 7) & 1).astype(bool)
                 text, place, seed = text[known], place[known], seed[known].view(np.int64)
                 if counted:
                     seed, place = np.unique(seed, return_counts=True)
