@@ -7,6 +7,7 @@ The language whose tree gives the shortest exact code length for the text wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,8 @@ from rillet.llm.examples import labelled_texts, remainder
 
 #: Longest context in bytes.
 ORDER = 4
-#: At most this many texts of each language are learned from, each of at most this many characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 400, 20_000
+#: At most this many texts of each language are learned from.
+SAMPLE_ROWS = 400
 UNKNOWN = "und"
 
 
@@ -68,14 +69,37 @@ class LanguageModel:
         return total + 8 * np.bincount(text, minlength=len(texts))[:, None]
 
 
+def _counted_runs(examples: DataFrame) -> DataFrame:
+    """How often each run of ``ORDER`` context bytes and a byte occurs in each label's texts: (label, run, times)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in words.blocks(batch):
+                run, text = _runs(block.column("text"))
+                label = block.column("label").dictionary_encode()
+                of = label.indices.to_numpy()[text]
+                for i, name in enumerate(label.dictionary.to_pylist()):
+                    found, times = np.unique(run[of == i], return_counts=True)
+                    yield pa.record_batch([pa.array([name] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(times)],
+                                          ["label", "run", "times"])
+    counted = examples.select(F.lower("text").alias("text"), "label").mapInArrow(count, "label string, run long, times long")
+    return counted.groupBy("label", "run").agg(F.sum("times").alias("times"))
+
+
+def _shortened(run: np.ndarray, times: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs cut to ``order`` context bytes, with their counts added up."""
+    keys, place = np.unique(run & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
+    return keys, np.bincount(place, times, len(keys))
+
+
 def train(examples: DataFrame) -> LanguageModel:
-    """Learn from a bounded sample with columns text and label, the language."""
-    sample = examples.select(F.lower("text").alias("text"), "label").toArrow().combine_chunks()
+    """Learn from a bounded sample with columns text and label, the language. Spark tasks count the bytes of whole texts."""
+    sample = _counted_runs(examples).toArrow().combine_chunks()
     languages = sorted(pc.unique(sample["label"]).to_pylist())
-    values = [_runs(sample.filter(pc.equal(sample["label"], x))["text"].combine_chunks())[0] for x in languages]
+    own = [sample.filter(pc.equal(sample["label"], x)) for x in languages]
+    values = [(x["run"].to_numpy().view(np.uint64), x["times"].to_numpy()) for x in own]
     runs, costs, contexts, escapes = [], [], [], []
     for order in range(ORDER + 1):
-        counted = [np.unique(v & np.uint64((1 << 8 * (order + 1)) - 1), return_counts=True) for v in values]
+        counted = [_shortened(*x, order) for x in values]
         keys = np.unique(np.concatenate([k for k, _ in counted] or [np.zeros(0, np.uint64)]))
         count = np.zeros((len(keys), len(languages)))
         for i, (key, times) in enumerate(counted):
@@ -124,6 +148,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; one fold in four is held out from learning."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = remainder(F.col("doc_id"), 4) == 2
-    model = train(labelled_texts(documents, documents.where(~held_out), "lang", rows=SAMPLE_ROWS, max_chars=SAMPLE_CHARS))
+    model = train(labelled_texts(documents, documents.where(~held_out), "lang", rows=SAMPLE_ROWS))
     found = documents.select("doc_id", held_out.alias("held_out"), language(model)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

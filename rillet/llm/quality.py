@@ -24,9 +24,8 @@ from rillet.llm.examples import labelled_texts, log_odds_shift, remainder, weigh
 
 #: Buckets of the feature hash, as a power of two.
 BUCKET_BITS = 18
-#: At most this many texts of each label are learned from, each of at most this many characters.
+#: At most this many texts of each label are learned from.
 SAMPLE_ROWS = 4000
-SAMPLE_CHARS = 50_000
 
 
 def _buckets(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,26 +66,28 @@ def train(examples: DataFrame, *, bits: int = BUCKET_BITS, epochs: int = 4, alph
           beta: float = 1.0, l1: float = 0.01, l2: float = 0.1) -> QualityModel:
     """Learn from a bounded sample with columns text and label (0 or 1).
 
-    Features are extracted by Spark tasks; the bounded sample's bucket shares then
+    Spark tasks count the buckets of whole texts; the bounded sample's bucket shares then
     pass through sequential updates. Without examples every score is one half.
     """
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<bucket: int, times: int>>")
     def bucketed(texts: pa.Array) -> pa.Array:
-        rows = []
+        sizes, buckets, times = [0], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for block in words.blocks(pa.record_batch({"text": texts})):
             bucket, text = _buckets(block.column(0), bits)
-            order = np.argsort(text, kind="stable")
-            cuts = np.searchsorted(text[order], np.arange(1, block.num_rows))
-            rows += np.split(bucket[order].astype(np.int32), cuts)
-        return pa.array(rows, pa.list_(pa.int32()))
+            found, count = np.unique(text << bits | bucket, return_counts=True)
+            sizes += np.bincount(found >> bits, minlength=block.num_rows).tolist()
+            buckets.append(found & (1 << bits) - 1)
+            times.append(count)
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int32)) for x in (buckets, times)], ["bucket", "times"])
+        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), pairs)
 
     sample = examples.select("doc_id", "label", bucketed("text").alias("buckets"), example_weights(examples).alias("weight")).toArrow()
-    sample = sample.sort_by("doc_id")
+    sample = sample.sort_by("doc_id").combine_chunks()
     labels = sample["label"].to_numpy()
     features = []
     for row in sample["buckets"].combine_chunks() if len(sample) else []:
-        bucket, count = np.unique(row.values.to_numpy(), return_counts=True)
-        features.append((np.append(bucket, 1 << bits), np.append(SCALE * count / max(count.sum(), 1), 1.0)))
+        bucket, count = (row.values.field(x).to_numpy() for x in ("bucket", "times"))
+        features.append((np.append(bucket, np.int32(1 << bits)), np.append(SCALE * count / max(count.sum(), 1), 1.0)))
     z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
 
     def weights(at) -> np.ndarray:
@@ -118,7 +119,7 @@ def quality(model: QualityModel) -> Callable[[Column | str], Column]:
 def learned_quality(documents: DataFrame, labels: DataFrame) -> Callable[[Column | str], Column]:
     """The quality column function, learned from ``labels.quality`` of documents outside the held-out fold."""
     known = labels.where(remainder(F.col("doc_id"), 3) != 1)
-    return quality(train(labelled_texts(documents, known, "quality", rows=SAMPLE_ROWS, max_chars=SAMPLE_CHARS)))
+    return quality(train(labelled_texts(documents, known, "quality", rows=SAMPLE_ROWS)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

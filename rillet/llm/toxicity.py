@@ -1,10 +1,11 @@
 """Toxicity of a text by its nearest labelled examples.
 
 Texts are TF-IDF vectors over all words of the examples, each word weighted by how
-much the labels depend on it. The nearest examples by exact cosine come from an inverted index whose postings are grouped in
-blocks of examples: the largest weight of a word in a block bounds every score there,
-so blocks that can't reach the nearest examples found so far are never opened. Votes
-weighted by closeness, calibrated on the examples themselves, give the score.
+much the labels depend on it. The nearest examples by exact cosine come from an inverted
+index whose postings are grouped in blocks of examples. A text's heavy words are looked up
+first. For its many light ones the largest weight of a word in a block bounds what any
+example there can gain, and only examples that can still be among the nearest are compared in
+full. Votes weighted by closeness, calibrated on the examples themselves, give the score.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from rillet.llm import words
 from rillet.llm.examples import labelled_texts, log_odds_shift, remainder, weights
 
-#: At most this many examples of each label, each of at most this many characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 30_000
+#: At most this many examples of each label.
+SAMPLE_ROWS = 3000
 NEIGHBOURS = 15
+#: Length of the part of a text's unit vector that is left to its light words.
+LIGHT = 0.2
 #: Examples in a block of the index.
 BLOCK = 64
 
@@ -60,46 +64,46 @@ class ExampleIndex:
     idf: np.ndarray  # times the term's dependence
     ids: pa.Array
     labels: np.ndarray
+    first: np.ndarray  # where each term's postings begin
     example: np.ndarray
     weight: np.ndarray
     cell_first: np.ndarray  # where each term's cells begin; a cell is a block that holds the term
     cell_block: np.ndarray
-    cell_start: np.ndarray  # where each cell's postings begin
     cell_most: np.ndarray  # largest weight in each cell
+    row_first: np.ndarray  # where each example's vector begins
+    row_term: np.ndarray
+    row_weight: np.ndarray
     prior: float = 0.0
     calibration: tuple[float, float] = (1.0, 0.0)
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit TF-IDF vectors as (first entry of each text, term, weight)."""
-        text, term, times = _terms(texts)
+    def vectors(self, text: np.ndarray, term: np.ndarray, times: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unit TF-IDF vectors of ``n`` texts as (first entry of each text, term, weight)."""
         place = self.terms.find(term)
         text, place, times = text[place >= 0], place[place >= 0], times[place >= 0]
         weight = times * self.idf[place]
-        norm = np.sqrt(np.bincount(text, weight * weight, len(texts)))
-        return np.searchsorted(text, np.arange(len(texts) + 1)), place, weight / norm[text]
+        norm = np.sqrt(np.bincount(text, weight * weight, n))
+        return np.searchsorted(text, np.arange(n + 1)), place, weight / norm[text]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their exact cosines, nearest first; ties go to the earlier example."""
-        cell, of = _ranges(self.cell_first[term], self.cell_first[term + 1])
-        most = np.bincount(self.cell_block[cell], weight[of] * self.cell_most[cell], len(self.labels) // BLOCK + 1)
-        order = np.argsort(-most, kind="stable")
-        bound, rank = most[order], np.argsort(order)[self.cell_block[cell]]
-        by_rank = np.argsort(rank, kind="stable")
-        cell, of, rank = cell[by_rank], of[by_rank], rank[by_rank]
-        found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        step = 8
-        for i in range(0, len(order), step):
-            if bound[i] <= 0 or len(cosine) == NEIGHBOURS and bound[i] < cosine[-1] - 1e-12:
-                break
-            opened = slice(*np.searchsorted(rank, [i, i + step]))
-            entry, at = _ranges(self.cell_start[cell[opened]], self.cell_start[cell[opened] + 1])
-            total = np.bincount(self.example[entry], self.weight[entry] * weight[of[opened]][at])
-            example = np.flatnonzero(total)
-            example = example[example != skip]
-            found, cosine = np.append(found, example), np.append(cosine, total[example])
-            best = np.lexsort((found, -cosine))[:NEIGHBOURS]
-            found, cosine = found[best], cosine[best]
-        return found, cosine
+        order = np.argsort(weight, kind="stable")
+        light, heavy = np.split(order, [np.searchsorted(np.cumsum(weight[order] ** 2), LIGHT ** 2)])
+        entry, of = _ranges(self.first[term[heavy]], self.first[term[heavy] + 1])
+        least = np.bincount(self.example[entry], self.weight[entry] * weight[heavy][of], len(self.labels))
+        if skip >= 0:
+            least[skip] = -np.inf
+        cell, of = _ranges(self.cell_first[term[light]], self.cell_first[term[light] + 1])
+        gain = np.bincount(self.cell_block[cell], self.cell_most[cell] * weight[light][of], len(self.labels) // BLOCK + 1)
+        most = least + np.repeat(gain, BLOCK)[:len(least)]
+        bar = max(0.0, np.partition(least, -NEIGHBOURS)[-NEIGHBOURS]) if len(least) > NEIGHBOURS else 0.0
+        found = np.flatnonzero((most >= bar - 1e-12) & (most > 0))
+        entry, of = _ranges(self.row_first[found], self.row_first[found + 1])
+        own = np.zeros(len(self.idf))
+        own[term] = weight
+        cosine = np.bincount(of, self.row_weight[entry] * own[self.row_term[entry]], len(found))
+        best = np.lexsort((found, -cosine))[:NEIGHBOURS]
+        best = best[cosine[best] > 0]
+        return found[best], cosine[best]
 
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         """Share of label 1 among neighbours, weighted by closeness; half a vote goes to the general share."""
@@ -113,32 +117,47 @@ class ExampleIndex:
         return float(1 / (1 + np.exp(-np.clip(slope * self.vote(found, cosine) + shift, -35, 35))))
 
 
+@F.arrow_udf(ArrayType(StructType().add("term", LongType()).add("times", LongType())))
+def _counted_terms(texts: pa.Array) -> pa.Array:
+    sizes, terms, counts = [0], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for block in words.blocks(pa.record_batch({"text": texts})):
+        text, term, times = _terms(block.column(0))
+        sizes += np.bincount(text, minlength=block.num_rows).tolist()
+        terms.append(term)
+        counts.append(times)
+    pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(terms).view(np.int64)), pa.array(np.concatenate(counts))], ["term", "times"])
+    return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), pairs)
+
+
 def build_index(examples: DataFrame) -> ExampleIndex:
-    """Index a bounded sample with columns doc_id, text and label (0 or 1). Equal texts count once."""
+    """Index a bounded sample with columns doc_id, text and label (0 or 1). Equal texts count once.
+
+    Spark tasks count the words of whole texts; only the counts are gathered.
+    """
     sample = examples.groupBy(F.lower("text").alias("text")).agg(F.min("doc_id").alias("doc_id"), F.max("label").cast("int").alias("label"),
                                                                  F.max_by(weights(examples), "label").alias("weight"))
-    sample = sample.toArrow().sort_by("doc_id").combine_chunks()
+    sample = sample.select("doc_id", "label", "weight", _counted_terms("text").alias("terms")).toArrow().sort_by("doc_id").combine_chunks()
     labels, n = sample["label"].to_numpy().astype(np.int64), len(sample)
-    text, term, times = _terms(sample["text"].combine_chunks() if n else pa.array([], pa.string()))
+    if not n:
+        return ExampleIndex(words.HashIndex(np.zeros(0, np.uint64)), np.zeros(0), pa.array([], pa.int64()), labels, *np.zeros((9, 0)), prior=0.5)
+    counted = sample["terms"].combine_chunks()
+    text = np.repeat(np.arange(n), counted.value_lengths().to_numpy())
+    term, times = counted.flatten().field("term").to_numpy().view(np.uint64), counted.flatten().field("times").to_numpy()
     keys, place = np.unique(term, return_inverse=True)
     by_class = np.stack([np.bincount(place[labels[text] == c], minlength=len(keys)) for c in (0, 1)], 1)
-    dependence = _dependence(by_class, np.maximum(np.bincount(labels, minlength=2), 1)) if n else np.zeros(0)
+    dependence = _dependence(by_class, np.maximum(np.bincount(labels, minlength=2), 1))
     telling = dependence > 1e-9  # the others have no weight
     idf = dependence[telling] * np.log((n + 1) / (by_class[telling].sum(1) + 0.5))
-    index = ExampleIndex(words.HashIndex(keys[telling]), idf, sample["doc_id"].combine_chunks() if n else pa.array([], pa.int64()), labels,
-                         *np.zeros((6, 0)))
-    if not n:
-        index.prior = 0.5
-        return index
-    first, place, weight = index.vectors(sample["text"].combine_chunks())
+    index = ExampleIndex(words.HashIndex(keys[telling]), idf, sample["doc_id"].combine_chunks(), labels, *np.zeros((9, 0)))
+    first, place, weight = index.vectors(text, term, times, n)
+    index.row_first, index.row_term, index.row_weight = first, place, weight
     example = np.repeat(np.arange(n), np.diff(first))
     blocks = n // BLOCK + 1
     order = np.lexsort((example, place))
     index.example, index.weight = example[order], weight[order]
-    cell = place[order] * blocks + example[order] // BLOCK
-    cells, starts = np.unique(cell, return_index=True)
-    index.cell_first = np.searchsorted(cells, np.arange(len(idf) + 1) * blocks)
-    index.cell_block, index.cell_start = cells % blocks, np.append(starts, len(cell))
+    index.first = np.searchsorted(place[order], np.arange(len(idf) + 1))
+    cells, starts = np.unique(place[order].astype(np.int64) * blocks + index.example // BLOCK, return_index=True)
+    index.cell_first, index.cell_block = np.searchsorted(cells, np.arange(len(idf) + 1) * blocks), cells % blocks
     index.cell_most = np.maximum.reduceat(index.weight, starts) if len(starts) else np.zeros(0)
 
     votes = np.full(n, np.nan)
@@ -171,7 +190,7 @@ def toxicity(index: ExampleIndex):
     def scored(texts: pa.Array) -> pa.Array:
         scores, sizes, near, cosines = [], [0], [np.zeros(0, np.int64)], [np.zeros(0)]
         for block in words.blocks(pa.record_batch({"text": texts})):
-            first, term, weight = index.vectors(block.column(0))
+            first, term, weight = index.vectors(*_terms(block.column(0)), block.num_rows)
             for a, b in zip(first, first[1:]):
                 found, cosine = index.nearest(term[a:b], weight[a:b]) if b > a else (near[0], cosines[0])
                 scores.append(index.score(found, cosine))
@@ -189,6 +208,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     held_out = remainder(F.col("doc_id"), 5) == 0
-    score = toxicity(build_index(labelled_texts(documents, labels.where(~held_out), "toxic", rows=SAMPLE_ROWS, max_chars=SAMPLE_CHARS)))
+    score = toxicity(build_index(labelled_texts(documents, labels.where(~held_out), "toxic", rows=SAMPLE_ROWS)))
     found = documents.select("doc_id", held_out.alias("held_out"), score("text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")

@@ -77,7 +77,7 @@ def test_nearest_examples_match_brute_force(spark, monkeypatch):
     calm, rude = [f"calm{i}" for i in range(8)], [f"rude{i}" for i in range(8)]     # made-up words
     rows = [(i, t, int(i % 2)) for i, t in enumerate(x for p in zip(_texts(90, calm, 1), _texts(90, rude + calm[:3], 2)) for x in p)]
     index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, label int"))
-    first, term, weight = index.vectors(pa.array([t for _, t, _ in rows]))
+    first, term, weight = index.vectors(*toxicity._terms(pa.array([t for _, t, _ in rows])), len(rows))
     dense = np.zeros((len(rows), len(index.idf)))
     dense[np.repeat(np.arange(len(rows)), np.diff(first)), term] = weight
     for i in range(0, len(rows), 7):
@@ -90,7 +90,7 @@ def test_words_of_few_toxic_examples_count(spark):
     rows = [(i, f"calm talk {i % 9}", 0) for i in range(90)] + [(100 + i, f"loud talk {i}", 1) for i in range(20)]
     rows += [(200 + i, f"grob talk {i}", 1) for i in range(3)]
     index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, label int"))
-    first, term, weight = index.vectors(pa.array(["grob"]))
+    first, term, weight = index.vectors(*toxicity._terms(pa.array(["grob"])), 1)
     found, cosine = index.nearest(term, weight)
     assert {index.ids[i].as_py() for i in found} == {200, 201, 202} and index.score(found, cosine) > 0.5
 
@@ -108,21 +108,33 @@ def test_toxicity_of_odd_texts(spark, odd):
 def test_scores_keep_the_labels_true_share(spark):
     rows = [(i, "same words", int(i % 10 > 0)) for i in range(400)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, flag int")
-    sample = labelled_texts(documents.select("doc_id", "text"), documents, "flag", rows=40, max_chars=99)
+    sample = labelled_texts(documents.select("doc_id", "text"), documents, "flag", rows=40)
     assert {(r.label, r.weight) for r in sample.collect()} == {(0, 1.0), (1, 9.0)}
     whole, even = (quality.train(x).score(pa.array(["same words"]))[0] for x in (sample, sample.drop("weight")))
     assert whole / (1 - whole) == pytest.approx(9 * even / (1 - even))
 
 
-def test_samples_hold_excerpts_of_long_texts(spark):
-    rows = [(i, None, "de") for i in range(30)] + [(100 + i, "lang " * 50, "de") for i in range(3)] + [(200, "short", "en")]
+def test_samples_hold_whole_texts_once(spark):
+    rows = [(i, None, "de") for i in range(30)] + [(100 + i, "lang " * 9000, "de") for i in range(3)] + [(200, "short", "en")] * 9
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    sample = labelled_texts(documents, documents, "lang", rows=3, max_chars=20).collect()
-    assert sorted((r.doc_id, len(r.text)) for r in sample) == [(100, 20), (101, 20), (102, 20), (200, 5)]
+    sample = labelled_texts(documents, documents, "lang", rows=3).collect()
+    assert sorted((r.doc_id, len(r.text)) for r in sample) == [(100, 45_000), (101, 45_000), (102, 45_000), (200, 5)]
 
 
-def test_samples_are_bounded_and_leave_out_nulls(spark):
-    documents = spark.createDataFrame([(i, "x" * i) for i in range(1, 30)] + [(30, None)], "doc_id long, text string")
-    labels = documents.select("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id") % 2).alias("flag"))
-    sample = labelled_texts(documents, labels, "flag", rows=5, max_chars=20).collect()
-    assert 0 < len(sample) <= 10 and all(len(r.text) <= 20 and r.label is not None for r in sample)
+def test_samples_are_bounded_even_and_leave_out_nulls(spark):
+    documents = spark.range(1, 5000).select(F.col("id").alias("doc_id"), F.when(F.col("id") != 30, F.lit("x")).alias("text"))
+    labels = documents.select("doc_id", F.when(F.col("doc_id") > 3, (F.col("doc_id") % 10 == 0).cast("int")).alias("flag"))
+    sample = labelled_texts(documents, labels, "flag", rows=50).collect()
+    assert sorted(r.label for r in sample) == [0] * 50 + [1] * 50 and 30 not in {r.doc_id for r in sample}
+    assert {(r.label, round(r.weight * 50)) for r in sample} == {(0, 4497), (1, 498)}
+
+
+def test_learning_reads_long_texts_to_their_end(spark):
+    # All texts are made up for the test.
+    filler = "plain words " * 6000
+    rows = [(i, f"{filler} {i} " + ("grob" if i % 2 else "mild"), i % 2) for i in range(40)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    index = toxicity.build_index(examples)
+    assert index.terms.find(toxicity._terms(pa.array(["grob"]))[1])[0] >= 0
+    model = language.train(examples.select("doc_id", "text", F.when(F.col("label") == 1, "a").otherwise("b").alias("label")))
+    assert (np.diff(model.code_lengths(pa.array(["grob", "mild"])), axis=1).ravel() > 0).tolist() == [True, False]
