@@ -2,14 +2,16 @@
 
 Texts are TF-IDF vectors over all words of the examples, each word weighted by how
 much the labels depend on it. The nearest examples by exact cosine come from an inverted
-index whose postings are grouped in blocks of examples. A text's heavy words are looked up
-first. For its many light ones the largest weight of a word in a block bounds what any
-example there can gain, and only examples that can still be among the nearest are compared in
-full. Votes weighted by closeness, calibrated on the examples themselves, give the score.
+index whose postings are grouped in blocks of examples. Rare words have short postings,
+which are added up first. Most of the work lies in the common words: the largest weight of
+each in a block bounds what an example there can gain, so blocks that can't reach the nearest
+examples found so far are never opened. Votes weighted by closeness, calibrated on the
+examples themselves, give the score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +26,10 @@ from rillet.llm.examples import labelled_texts, log_odds_shift, remainder, weigh
 #: At most this many examples of each label.
 SAMPLE_ROWS = 3000
 NEIGHBOURS = 15
-#: Length of the part of a text's unit vector that is left to its light words.
-LIGHT = 0.2
+#: So many of the most frequent words are looked up block by block.
+COMMON = 512
+#: Blocks opened before any is ruled out, and texts searched side by side.
+FIRST_BLOCKS, TEXTS_AT_ONCE = 4, 128
 #: Examples in a block of the index.
 BLOCK = 64
 
@@ -58,52 +62,76 @@ def _dependence(with_term: np.ndarray, of_class: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ExampleIndex:
-    """Postings of the examples, by term and then by example, with their blocks' bounds."""
+    """Weights of the examples' words. Terms are numbered by falling frequency, so the common ones come first."""
 
     terms: words.HashIndex
-    idf: np.ndarray  # times the term's dependence
+    number: np.ndarray  # of each term in ``terms``
+    idf: np.ndarray  # by number, times the term's dependence
     ids: pa.Array
     labels: np.ndarray
-    first: np.ndarray  # where each term's postings begin
+    common: np.ndarray  # weight by block, example in the block, and common term
+    most: np.ndarray  # largest weight by block and common term
+    first: np.ndarray  # where the postings of each term begin; common ones have none
     example: np.ndarray
     weight: np.ndarray
-    cell_first: np.ndarray  # where each term's cells begin; a cell is a block that holds the term
-    cell_block: np.ndarray
-    cell_most: np.ndarray  # largest weight in each cell
-    row_first: np.ndarray  # where each example's vector begins
-    row_term: np.ndarray
-    row_weight: np.ndarray
     prior: float = 0.0
     calibration: tuple[float, float] = (1.0, 0.0)
 
     def vectors(self, text: np.ndarray, term: np.ndarray, times: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit TF-IDF vectors of ``n`` texts as (first entry of each text, term, weight)."""
         place = self.terms.find(term)
-        text, place, times = text[place >= 0], place[place >= 0], times[place >= 0]
+        text, place, times = text[place >= 0], self.number[place[place >= 0]], times[place >= 0]
         weight = times * self.idf[place]
         norm = np.sqrt(np.bincount(text, weight * weight, n))
         return np.searchsorted(text, np.arange(n + 1)), place, weight / norm[text]
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their exact cosines, nearest first; ties go to the earlier example."""
-        order = np.argsort(weight, kind="stable")
-        light, heavy = np.split(order, [np.searchsorted(np.cumsum(weight[order] ** 2), LIGHT ** 2)])
-        entry, of = _ranges(self.first[term[heavy]], self.first[term[heavy] + 1])
-        least = np.bincount(self.example[entry], self.weight[entry] * weight[heavy][of], len(self.labels))
-        if skip >= 0:
-            least[skip] = -np.inf
-        cell, of = _ranges(self.cell_first[term[light]], self.cell_first[term[light] + 1])
-        gain = np.bincount(self.cell_block[cell], self.cell_most[cell] * weight[light][of], len(self.labels) // BLOCK + 1)
-        most = least + np.repeat(gain, BLOCK)[:len(least)]
-        bar = max(0.0, np.partition(least, -NEIGHBOURS)[-NEIGHBOURS]) if len(least) > NEIGHBOURS else 0.0
-        found = np.flatnonzero((most >= bar - 1e-12) & (most > 0))
-        entry, of = _ranges(self.row_first[found], self.row_first[found + 1])
-        own = np.zeros(len(self.idf))
-        own[term] = weight
-        cosine = np.bincount(of, self.row_weight[entry] * own[self.row_term[entry]], len(found))
-        best = np.lexsort((found, -cosine))[:NEIGHBOURS]
-        best = best[cosine[best] > 0]
-        return found[best], cosine[best]
+    def nearest(self, first: np.ndarray, term: np.ndarray, weight: np.ndarray, skip: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the nearest examples and their exact cosines, nearest first; ties go to the earlier example.
+
+        ``skip`` names an example for each text that doesn't count as its neighbour.
+        """
+        for a in range(0, len(first) - 1, TEXTS_AT_ONCE):
+            cuts = first[a:a + TEXTS_AT_ONCE + 1]
+            own = slice(cuts[0], cuts[-1])
+            text, example, cosine = self._nearest(np.diff(cuts), term[own], weight[own], None if skip is None else skip[a:a + TEXTS_AT_ONCE])
+            ends = np.searchsorted(text, np.arange(len(cuts)))
+            yield from ((example[x:y], cosine[x:y]) for x, y in zip(ends, ends[1:]))
+
+    def _nearest(self, sizes: np.ndarray, term: np.ndarray, weight: np.ndarray, skip: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n, (blocks, size, width) = len(sizes), self.common.shape
+        text, every = np.repeat(np.arange(n), sizes), np.arange(n)
+        entry, of = _ranges(self.first[term], self.first[term + 1])
+        cosine = np.bincount(text[of] * (blocks * size) + self.example[entry], self.weight[entry] * weight[of], n * blocks * size)
+        cosine = cosine.reshape(n, blocks, size).astype(float, copy=False)
+        frequent = np.zeros((n, width))
+        frequent[text[term < width], term[term < width]] = weight[term < width]
+        bound = cosine.max(2) + frequent @ self.most.T
+        if skip is not None:
+            cosine[every, skip // size, skip % size] = -np.inf
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(0)):
+                those = np.flatnonzero(wanted[:, block])
+                cosine[those, block] += frequent[those] @ self.common[block].T
+
+        best = np.argsort(-bound, axis=1, kind="stable")[:, :FIRST_BLOCKS]
+        opened = np.zeros(bound.shape, bool)
+        opened[every[:, None], best] = True
+        open_blocks(opened)
+        seen = cosine[every[:, None], best].reshape(n, -1)
+        bar = np.partition(seen, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] if seen.shape[1] >= NEIGHBOURS else np.zeros(n)
+        promising = (bound >= bar[:, None] - 1e-12) & (bound > 0) & ~opened
+        open_blocks(promising)
+        cosine[~(opened | promising)] = -np.inf
+
+        cosine = cosine.reshape(n, -1)
+        if cosine.shape[1] > NEIGHBOURS:
+            bar = np.partition(cosine, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
+        text, example = np.nonzero((cosine >= bar[:, None]) & (cosine > 0))
+        cosine = cosine[text, example]
+        order = np.lexsort((example, -cosine, text))
+        kept = order[np.arange(len(order)) - np.searchsorted(text, text) < NEIGHBOURS]
+        return text[kept], example[kept], cosine[kept]
 
     def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
         """Share of label 1 among neighbours, weighted by closeness; half a vote goes to the general share."""
@@ -139,7 +167,9 @@ def build_index(examples: DataFrame) -> ExampleIndex:
     sample = sample.select("doc_id", "label", "weight", _counted_terms("text").alias("terms")).toArrow().sort_by("doc_id").combine_chunks()
     labels, n = sample["label"].to_numpy().astype(np.int64), len(sample)
     if not n:
-        return ExampleIndex(words.HashIndex(np.zeros(0, np.uint64)), np.zeros(0), pa.array([], pa.int64()), labels, *np.zeros((9, 0)), prior=0.5)
+        nothing = np.zeros(0, np.int64)
+        return ExampleIndex(words.HashIndex(nothing.view(np.uint64)), nothing, np.zeros(0), pa.array([], pa.int64()), labels,
+                            np.zeros((1, BLOCK, 0)), np.zeros((1, 0)), np.zeros(1, np.int64), nothing, np.zeros(0), prior=0.5)
     counted = sample["terms"].combine_chunks()
     text = np.repeat(np.arange(n), counted.value_lengths().to_numpy())
     term, times = counted.flatten().field("term").to_numpy().view(np.uint64), counted.flatten().field("times").to_numpy()
@@ -147,23 +177,24 @@ def build_index(examples: DataFrame) -> ExampleIndex:
     by_class = np.stack([np.bincount(place[labels[text] == c], minlength=len(keys)) for c in (0, 1)], 1)
     dependence = _dependence(by_class, np.maximum(np.bincount(labels, minlength=2), 1))
     telling = dependence > 1e-9  # the others have no weight
-    idf = dependence[telling] * np.log((n + 1) / (by_class[telling].sum(1) + 0.5))
-    index = ExampleIndex(words.HashIndex(keys[telling]), idf, sample["doc_id"].combine_chunks(), labels, *np.zeros((9, 0)))
+    holders = by_class[telling].sum(1)
+    by_frequency = np.argsort(-holders, kind="stable")
+    number = np.empty_like(by_frequency)
+    number[by_frequency] = np.arange(len(number))
+    idf = (dependence[telling] * np.log((n + 1) / (holders + 0.5)))[by_frequency]
+    width, blocks = min(COMMON, len(idf)), n // BLOCK + 1
+    index = ExampleIndex(words.HashIndex(keys[telling]), number, idf, sample["doc_id"].combine_chunks(), labels,
+                         np.zeros((blocks, BLOCK, width)), *np.zeros((4, 0)))
     first, place, weight = index.vectors(text, term, times, n)
-    index.row_first, index.row_term, index.row_weight = first, place, weight
-    example = np.repeat(np.arange(n), np.diff(first))
-    blocks = n // BLOCK + 1
-    order = np.lexsort((example, place))
+    example, rare = np.repeat(np.arange(n), np.diff(first)), place >= width
+    index.common.reshape(-1, width)[example[~rare], place[~rare]] = weight[~rare]
+    index.most = index.common.max(1)
+    order = np.flatnonzero(rare)[np.argsort(place[rare], kind="stable")]
     index.example, index.weight = example[order], weight[order]
     index.first = np.searchsorted(place[order], np.arange(len(idf) + 1))
-    cells, starts = np.unique(place[order].astype(np.int64) * blocks + index.example // BLOCK, return_index=True)
-    index.cell_first, index.cell_block = np.searchsorted(cells, np.arange(len(idf) + 1) * blocks), cells % blocks
-    index.cell_most = np.maximum.reduceat(index.weight, starts) if len(starts) else np.zeros(0)
-
-    votes = np.full(n, np.nan)
-    for i in np.flatnonzero(np.diff(first)):
-        near = index.nearest(place[first[i]:first[i + 1]], weight[first[i]:first[i + 1]], skip=i)
-        votes[i] = index.vote(*near)
+
+    votes = np.array([index.vote(*near) for near in index.nearest(first, place, weight, skip=np.arange(n))])
+    votes[np.diff(first) == 0] = np.nan
     silent = np.isnan(votes)
     shift = log_odds_shift(labels, sample["weight"].to_numpy())
     toxic, clean = (labels[silent].sum() + 0.5) * np.exp(shift), (1 - labels[silent]).sum() + 1.5
@@ -190,9 +221,7 @@ def toxicity(index: ExampleIndex):
     def scored(texts: pa.Array) -> pa.Array:
         scores, sizes, near, cosines = [], [0], [np.zeros(0, np.int64)], [np.zeros(0)]
         for block in words.blocks(pa.record_batch({"text": texts})):
-            first, term, weight = index.vectors(*_terms(block.column(0)), block.num_rows)
-            for a, b in zip(first, first[1:]):
-                found, cosine = index.nearest(term[a:b], weight[a:b]) if b > a else (near[0], cosines[0])
+            for found, cosine in index.nearest(*index.vectors(*_terms(block.column(0)), block.num_rows)):
                 scores.append(index.score(found, cosine))
                 sizes.append(len(found))
                 near.append(found)

@@ -74,15 +74,16 @@ def test_language_of_odd_texts(spark, odd):
 
 def test_nearest_examples_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK", 4)
+    monkeypatch.setattr(toxicity, "COMMON", 6)
     calm, rude = [f"calm{i}" for i in range(8)], [f"rude{i}" for i in range(8)]     # made-up words
     rows = [(i, t, int(i % 2)) for i, t in enumerate(x for p in zip(_texts(90, calm, 1), _texts(90, rude + calm[:3], 2)) for x in p)]
     index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, label int"))
     first, term, weight = index.vectors(*toxicity._terms(pa.array([t for _, t, _ in rows])), len(rows))
     dense = np.zeros((len(rows), len(index.idf)))
     dense[np.repeat(np.arange(len(rows)), np.diff(first)), term] = weight
-    for i in range(0, len(rows), 7):
-        found, cosine = index.nearest(term[first[i]:first[i + 1]], weight[first[i]:first[i + 1]])
+    for i, (found, cosine) in enumerate(index.nearest(first, term, weight)):
         assert np.allclose(cosine, np.sort(dense @ dense[i])[::-1][:len(found)]) and len(found) == toxicity.NEIGHBOURS
+        assert np.allclose(cosine, dense[found] @ dense[i])
 
 
 def test_words_of_few_toxic_examples_count(spark):
@@ -90,8 +91,7 @@ def test_words_of_few_toxic_examples_count(spark):
     rows = [(i, f"calm talk {i % 9}", 0) for i in range(90)] + [(100 + i, f"loud talk {i}", 1) for i in range(20)]
     rows += [(200 + i, f"grob talk {i}", 1) for i in range(3)]
     index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, label int"))
-    first, term, weight = index.vectors(*toxicity._terms(pa.array(["grob"])), 1)
-    found, cosine = index.nearest(term, weight)
+    found, cosine = next(index.nearest(*index.vectors(*toxicity._terms(pa.array(["grob"])), 1)))
     assert {index.ids[i].as_py() for i in found} == {200, 201, 202} and index.score(found, cosine) > 0.5
 
 
