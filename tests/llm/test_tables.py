@@ -114,3 +114,9 @@ def test_pipeline_stages_take_effect(spark, folder):
     assert 0 < len(texts["quality"]) < len(TEXTS)
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() < len(texts["quality"])
+
+
+def test_pipeline_over_an_empty_table(spark, folder, tmp):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").where("false").write.parquet(f"{tmp}/{name}.parquet")
+    assert corpus_pipeline.run(spark, tmp).count() == 0
