@@ -115,7 +115,8 @@ def _links_by_neighbours(prints: DataFrame) -> DataFrame:
     Of three differing bits two lie in one half of the fingerprint. Turning these two in one
     fingerprint and the third in the other gives the same value. So each fingerprint
     visits the values one turned bit away and those two away in one half, and all visitors of a
-    value are linked to the first one that came over one bit.
+    value are linked to the first one that came over one bit. Both sides of that join are sorted: Spark judges
+    the size of the visits before each fingerprint makes its thousand, and would send them all to every task.
     """
     near = [0] + [1 << i for i in range(64)]
     far = [1 << i | 1 << j for half in (range(32), range(32, 64)) for i, j in combinations(half, 2)]
@@ -123,7 +124,7 @@ def _links_by_neighbours(prints: DataFrame) -> DataFrame:
     visits = prints.select("fingerprint", "first_id", F.posexplode(F.lit(signed)).alias("step", "bits"))
     visits = visits.select("first_id", F.col("fingerprint").bitwiseXOR(F.col("bits")).alias("value"), (F.col("step") < len(near)).alias("near"))
     hosts = visits.where("near").groupBy("value").agg(F.min("first_id").alias("b"))
-    return visits.join(hosts, "value").where("first_id <> b").select(F.col("first_id").alias("a"), "b").distinct()
+    return visits.hint("merge").join(hosts, "value").where("first_id <> b").select(F.col("first_id").alias("a"), "b").distinct()
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:

@@ -62,6 +62,12 @@ def test_near_fingerprints_share_a_key():
     assert all(set(a) & set(b) for a, b in zip(*keys))
 
 
+def test_neighbour_visits_are_never_sent_to_every_task(spark):
+    links = simhash._links_by_neighbours(spark.createDataFrame([(0, 1), (7, 2), (1 << 40, 3)], "fingerprint long, first_id long"))
+    assert links.collect()
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("crowd", [simhash.CROWD, 1])
 def test_links_reach_all_near_fingerprints(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
