@@ -79,6 +79,12 @@ def test_strict_local_datetime_rejects_adjustments(spark):
     assert one(spark, strict, "2024-02-28T01:02:03") == datetime.datetime(2024, 2, 28, 1, 2, 3)
 
 
+def test_a_filter_on_a_time_matches_its_text_only_twice(spark):
+    timed = spark.range(1).select(F.col("id").cast("string").alias("v")).select("v", parse_local_datetime("v", sep="T", smart=False).alias("ts"))
+    plan = timed.where("ts IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("RLIKE") <= 2
+
+
 @pytest.mark.parametrize("line,tokens", [
     ("The cat, the hat!", ["the", "cat", "the", "hat"]),
     ("", [""]),
