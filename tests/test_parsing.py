@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions import (code_points, double_text, email_is_valid, java_trim, parse_double,
-                              parse_int, parse_local_datetime, split_fields, word_tokens)
+                              parse_int, parse_local_datetime, split_fields, trimmed_fields, word_tokens)
+from rillet.operators.ingest import ingest_card, ingest_taxi
 
 
 def one(spark, expr, value, schema="v string"):
@@ -24,6 +25,24 @@ def test_split_fields_drops_trailing_empty_fields(spark, text, fields):
     assert one(spark, split_fields(F.col("v")), text) == fields
 
 
+@pytest.mark.parametrize("text", ["a,b c,d", " a,b", "a\t,b", "a, b", "a,b\n", "\x00", "a,,b", "a, ,b, ", "", ",", " ", "a\x01 ,b", None])
+def test_trimmed_fields_are_the_fields_trimmed_one_by_one(spark, text):
+    fields = split_fields(F.col("v"))
+    same = trimmed_fields(F.col("v"), fields).eqNullSafe(F.transform(fields, lambda field: java_trim(field)))
+    assert one(spark, same, text) is True
+
+
+@pytest.mark.parametrize("ingest,columns", [
+    (ingest_taxi, ["line_id", "source_file", "line_no", "line"]),
+    (ingest_card, ["topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value"]),
+])
+def test_the_jvm_compiles_all_code_of_an_ingest(spark, ingest, columns):
+    rows = spark.range(1).select(*[F.col("id").cast("string").alias(name) for name in columns])
+    stages = ingest(rows).accepted._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_java_trim_removes_control_characters(spark):
     assert one(spark, java_trim(F.col("v")), "\t \x01 x y\x00 \n") == "x y"
 
