@@ -78,6 +78,27 @@ class _WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters alone are tokenized as one text, which takes half the time. Each has at least one
+        id that ends a word, so if there are as many such ids as words, they show where each word ends.
+        """
+        plain = [part for part in new if part.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) == len(plain):
+            encoded, start = ids.tobytes(), 0
+            for part, end in zip(plain, ends.tolist()):
+                self.known[part], start = encoded[start:end], end
+            new = [part for part in new if not part.isalpha()]
+        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
@@ -85,8 +106,7 @@ class _WordTokenizer:
             new = list(set(parts).difference(self.known))
             if len(self.known) > _REMEMBERED:
                 self.known, new = {"": b""}, list(set(parts) - {""})
-            for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+            self._learn(new)
             yield b"".join(map(self.known.__getitem__, parts))
 
 
