@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rillet.functions.fields import _col
 
 #: A run of non-word characters: anything but ASCII letters, digits and ``_``.
-NON_WORD = r"[^A-Za-z0-9_]+"
-#: Such a run at the end, tried from its first character only, so a long run is read once.
-LAST_NON_WORD = r"(?<![^A-Za-z0-9_])[^A-Za-z0-9_]++\z"
+NON_WORD = r"\W+"
+#: A line of nothing else, read once.
+NO_WORDS = r"\A\W++\z"
 
 
 def word_pieces(c: Column | str) -> Column:
@@ -25,10 +25,9 @@ def word_pieces(c: Column | str) -> Column:
     piece after splitting (for example after an explode) gives the tokens.
     """
     line = _col(c)
-    trimmed = F.regexp_replace(line, LAST_NON_WORD, "")
-    return (F.when(line == "", F.array(F.lit("")))
-            .when(trimmed == "", F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, NON_WORD, -1)))
+    # Only the first and the last piece can be empty; the last one is discarded.
+    pieces = F.filter(F.split(line, NON_WORD, -1), lambda piece, i: (piece != "") | (i == 0))
+    return F.when(line.rlike(NO_WORDS), F.array().cast("array<string>")).otherwise(pieces)
 
 
 def word_tokens(c: Column | str) -> Column:
