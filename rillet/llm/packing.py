@@ -30,6 +30,8 @@ _BUCKETS, _DIMENSIONS, _BITS = 256, 4, 12
 _PROJECTION = np.random.Generator(np.random.PCG64(11)).standard_normal((_BUCKETS, _DIMENSIONS))
 #: Tokenized words that a task remembers.
 _REMEMBERED = 400_000
+#: Marks that often follow a word.
+_MARKS = '.,;:!?)"$%&*#'
 
 
 def hilbert_position(points: np.ndarray, bits: int) -> np.ndarray:
@@ -82,9 +84,33 @@ class _WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.parts_marks = self._parts_marks()
+
+    def _parts_marks(self) -> bool:
+        """Whether marks after letters are always tokenized apart from them."""
+        splitter = self.tokenizer.pre_tokenizer
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        return splitter is not None and not set(_MARKS) & set(added) and all(
+            [piece for piece, _ in splitter.pre_tokenize_str(word + marks)] == [word, marks]
+            for word in ("a", "word") for marks in (*_MARKS, _MARKS))
 
     def _learn(self, new: list[str]) -> None:
-        """Remember the ids of new words.
+        """Remember the ids of new words; those of a word with marks after it are the word's and the marks'."""
+        marked = {}
+        if self.parts_marks:
+            for part in new:
+                word = part.rstrip(_MARKS)
+                if len(word) < len(part) and word.isascii() and word.isalpha():
+                    marked[part] = word, part[len(word):]
+        if marked:
+            needed = {piece for pieces in marked.values() for piece in pieces}.difference(self.known)
+            new = list(needed.union(part for part in new if part not in marked))
+        self._tokenize(new)
+        for part, (word, marks) in marked.items():
+            self.known[part] = self.known[word] + self.known[marks]
+
+    def _tokenize(self, new: list[str]) -> None:
+        """Tokenize new words.
 
         Words of letters alone are tokenized as one text, which takes half the time. Each has at least one
         id that ends a word, so if there are as many such ids as words, they show where each word ends.
